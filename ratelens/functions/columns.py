@@ -37,7 +37,7 @@ def real_or_null(c: str | Column) -> Column:
 def strict_date(text: str | Column) -> Column:
     """A date from text of exactly the form YYYY-MM-DD naming a real day, else NULL."""
     text = col_of(text)
-    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def month_start(c: str | Column) -> Column:
@@ -73,3 +73,18 @@ def two_decimals(c: str | Column) -> Column:
         # half to even and adds no separators.
         .otherwise(F.call_function("format_number", c, F.lit("0.00")))
     )
+
+
+# Leading and trailing white space, including no-break and other Unicode spaces.
+EDGE_SPACE_PATTERN = r"^[\s\p{Z}\u0085\uFEFF]+|[\s\p{Z}\u0085\uFEFF]+$"
+INNER_SPACE_PATTERN = r"[\s\p{Z}\u0085\uFEFF]+"
+
+
+def strip_space(c: str | Column) -> Column:
+    """Text without leading and trailing white space (Unicode spaces included)."""
+    return F.regexp_replace(col_of(c), EDGE_SPACE_PATTERN, "")
+
+
+def squeeze_space(c: str | Column) -> Column:
+    """Text with edge white space removed and each inner run replaced by one space."""
+    return F.regexp_replace(strip_space(c), INNER_SPACE_PATTERN, " ")

@@ -118,15 +118,16 @@ def series_scan(
 def selected_raw(
     observations: DataFrame,
     catalog: DataFrame,
-    series: Sequence[str] = MONITOR_SERIES,
-    start_date: date | str | Column = DEFAULT_START,
+    series: Sequence[str] | None = MONITOR_SERIES,
+    start_date: date | str = DEFAULT_START,
 ) -> DataFrame:
     """Raw rows behind the selected rows: listed catalog series on or after the start.
 
-    ``start_date`` may be a column (a per-panel start date joined in before).
+    ``series=None`` selects every catalog code.
     """
-    start = start_date if isinstance(start_date, Column) else F.lit(start_date).cast("date")
-    rows = observations.where(F.col("series_id").isin(list(series)) & (F.col("date") >= start))
+    rows = observations.where(F.col("date") >= F.lit(start_date).cast("date"))
+    if series is not None:
+        rows = rows.where(F.col("series_id").isin(list(series)))
     return rows.join(catalog_codes(catalog), "series_id", "left_semi")
 
 
