@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens.operators import calendar, rates, reports, views
@@ -39,16 +39,10 @@ def monthly_values(
     catalog: DataFrame,
     params: MonitorParams = DEFAULTS,
     first_vintage: bool = False,
-    start: Column | None = None,
 ) -> DataFrame:
-    """Monthly last values of the selected rows.
-
-    With ``start`` (a per-panel start-date column already joined onto the
-    monthly rows by the caller), pass ``params.start_date`` as the earliest
-    allowed date and filter with :func:`apply_panel_start` afterwards.
-    """
+    """Monthly last values of the selected rows (current view, or first release)."""
     raw = views.selected_raw(observations, catalog, params.series, params.start_date)
-    return calendar.monthly_last(raw, params.keys, first_vintage, with_date=start is not None)
+    return calendar.monthly_last(raw, params.keys, first_vintage)
 
 
 def monthly_panel(monthly: DataFrame, params: MonitorParams = DEFAULTS) -> DataFrame:
@@ -204,3 +198,41 @@ def window_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rate_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.rate_trend(metrics(spark, tables_dir))
+
+
+# --- vintages: first release, as of a date, and the effect of revisions ---------------
+
+AS_OF_DEFAULT = date(2020, 12, 31)
+
+
+def first_release_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """fisher_gap computed with every observation at its earliest vintage."""
+    obs, catalog = _inputs(spark, tables_dir)
+    return reports.fisher_gap(build_metrics(obs, catalog, first_vintage=True))
+
+
+def real_rates_as_of(
+    spark: SparkSession, tables_dir: str, as_of_date: date = AS_OF_DEFAULT
+) -> DataFrame:
+    """fisher_gap as it could have been computed from values published by a past date."""
+    obs, catalog = _inputs(spark, tables_dir)
+    return reports.fisher_gap(build_metrics(views.as_of(obs, as_of_date), catalog))
+
+
+def revision_impact(first: DataFrame, latest: DataFrame, keys: Sequence[str] = KEYS):
+    """First-release against latest inflation for months present in both."""
+    a = first.select(*keys, "date", F.col("inflation_yoy").alias("inflation_first"))
+    b = latest.select(*keys, "date", F.col("inflation_yoy").alias("inflation_latest"))
+    return a.join(b, [*keys, "date"]).select(
+        *keys,
+        "date",
+        "inflation_first",
+        "inflation_latest",
+        (F.col("inflation_latest") - F.col("inflation_first")).alias("revision"),
+    )
+
+
+def revision_impact_on_inflation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    obs, catalog = _inputs(spark, tables_dir)
+    first = build_metrics(obs, catalog, first_vintage=True)
+    return revision_impact(first, build_metrics(obs, catalog))
