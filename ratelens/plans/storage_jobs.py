@@ -250,19 +250,17 @@ def observations_upsert(spark: SparkSession, tables_dir: str, out_dir: str | Non
     )
 
 
-ARCHIVE_BUCKETS = 16
-
-
 def archive_rows(observations: DataFrame) -> DataFrame:
-    """Distinct raw rows plus their calendar year, spread for a partitioned write.
+    """Distinct raw rows plus their calendar year, laid out for a partitioned write.
 
-    Rows are hash-spread by (series, year, panel bucket) so a hot series-year is
-    written by several tasks instead of one, and each task writes few folders.
+    Range partitioning on (series, year, panel) gives each task a contiguous
+    slice, so a task writes into few series/year folders, while a hot
+    series-year is still split across several tasks at panel boundaries.
     """
     distinct = observations.dropDuplicates(list(tables.OBSERVATIONS_SCHEMA.fieldNames()))
     with_year = distinct.withColumn("year", F.year("date"))
-    bucket = F.pmod(F.xxhash64("entity", "date"), F.lit(ARCHIVE_BUCKETS))
-    return with_year.repartition("series_id", "year", bucket)
+    order = ["series_id", "year", "entity", "date"]
+    return with_year.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def observation_archive_write(spark: SparkSession, tables_dir: str, out_dir: str | None = None):
