@@ -190,25 +190,23 @@ def report_datasets_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 EMPTY_TREND_ROW = (None, None, None, "down")
 
 
-def single_panel_report(
-    spark: SparkSession,
-    tables_dir: str,
-    entity: int | None = None,
+def single_panel_run(
+    observations: DataFrame,
+    catalog: DataFrame,
+    entity: int,
+    out_dir: str,
     start_date: date = DEFAULTS.start_date,
-    out_dir: str | None = None,
 ) -> DataFrame:
     """The reference run for one panel: four datasets written, its kpis row returned.
 
-    Without ``entity`` the smallest panel id in the panel table is used. When the
-    panel has no usable rows the datasets are written empty with their types
-    and ``trend`` holds its single (NULL, NULL, NULL, 'down') row.
+    Only the panel's rows count. When it has no usable rows the datasets are
+    written empty with their types and ``trend`` holds its single
+    (NULL, NULL, NULL, 'down') row; the kpi_summary display row is written
+    when there is a kpis row.
     """
-    obs = tables.observations(spark, tables_dir)
-    catalog = tables.series_catalog(spark, tables_dir)
-    if entity is None:
-        entity = tables.panels(spark, tables_dir).agg(F.min("entity")).first()[0]
+    spark = observations.sparkSession
     params = replace(DEFAULTS, start_date=start_date)
-    one = obs.where(F.col("entity") == F.lit(entity).cast("long"))
+    one = observations.where(F.col("entity") == F.lit(entity).cast("long"))
     raw = views.selected_raw(one, catalog, params.series, params.start_date)
     metrics = metrics_from_monthly(calendar.monthly_last(raw), params)
     checkpoint_root(spark)
@@ -218,7 +216,6 @@ def single_panel_report(
     trend = unkeyed["trend"]
     if trend.isEmpty():
         unkeyed["trend"] = spark.createDataFrame([EMPTY_TREND_ROW], trend.schema)
-    out_dir = out_dir or run_folder(spark, "single-panel-report")
     for name in REPORT_DATASETS:
         datasets.publish(unkeyed[name], out_dir, name)
     summary = reports.kpi_summary(frames["kpis"]).drop("entity")
@@ -226,6 +223,24 @@ def single_panel_report(
     return unkeyed["kpis"]
 
 
+def single_panel_report(
+    spark: SparkSession,
+    tables_dir: str,
+    entity: int | None = None,
+    start_date: date = DEFAULTS.start_date,
+) -> DataFrame:
+    """The one-panel run into a new output folder; without ``entity``, the smallest panel id."""
+    if entity is None:
+        entity = tables.panels(spark, tables_dir).agg(F.min("entity")).first()[0]
+    return single_panel_run(
+        tables.observations(spark, tables_dir),
+        tables.series_catalog(spark, tables_dir),
+        entity,
+        run_folder(spark, "single-panel-report"),
+        start_date,
+    )
+
+
 # --- incremental refresh --------------------------------------------------------------
 
 MARK = "_mark"
