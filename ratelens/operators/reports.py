@@ -54,21 +54,48 @@ def latest_valid_row(
     )
 
 
+def latest_by_panel(metrics: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """One row per panel with its newest complete rows, picked in one aggregation.
+
+    ``latest``: the newest month with a real 10-year rate; ``mortgage`` and
+    ``deposit``: the newest month where the product's nominal and real yields
+    are both present (each NULL when there is none). Metrics arrive partitioned
+    by panel, so this aggregate adds no shuffle, and the kpis need no join.
+    """
+
+    def newest(when, *columns):
+        return F.max_by(F.struct("date", *columns), F.when(when, F.col("date")))
+
+    present = {
+        product: F.col(nominal).isNotNull() & F.col(real).isNotNull()
+        for product, (nominal, real) in PRODUCTS.items()
+    }
+    return metrics.groupBy(*keys).agg(
+        newest(F.col("real_rate_10y").isNotNull(), "real_rate_10y", "inflation_yoy", "dgs10").alias(
+            "latest"
+        ),
+        newest(present["mortgage_30y"], *PRODUCTS["mortgage_30y"]).alias("mortgage"),
+        newest(present["deposit_savings"], *PRODUCTS["deposit_savings"]).alias("deposit"),
+    )
+
+
+_PRODUCT_FIELDS = {"mortgage_30y": "mortgage", "deposit_savings": "deposit"}
+
+
 def product_union(metrics: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Each panel's latest mortgage and latest deposit month, stacked and tagged."""
-    parts = []
-    for product, (nominal, real) in PRODUCTS.items():
-        latest = latest_valid_row(metrics, (nominal, real), keys)
-        parts.append(
-            latest.select(
-                *keys,
-                F.lit(product).alias("product"),
-                F.col("date").alias("month"),
-                F.col(nominal).alias("nominal_yield"),
-                F.col(real).alias("real_yield"),
-            )
+    latest = latest_by_panel(metrics, keys)
+    entries = [
+        F.struct(
+            F.lit(product).alias("product"),
+            F.col(f"{field}.date").alias("month"),
+            F.col(f"{field}.{PRODUCTS[product][0]}").alias("nominal_yield"),
+            F.col(f"{field}.{PRODUCTS[product][1]}").alias("real_yield"),
         )
-    return parts[0].unionByName(parts[1])
+        for product, field in _PRODUCT_FIELDS.items()
+    ]
+    stacked = latest.select(*keys, F.inline(F.array(*entries)))
+    return stacked.where(F.col("month").isNotNull())
 
 
 def deposit_vs_loan(metrics: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
@@ -97,12 +124,17 @@ def rate_spread(products: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
 
 
 def snapshot_join(metrics: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
-    """The latest month with a real 10-year rate, beside the pivoted product yields."""
-    latest = latest_valid_row(metrics, ("real_rate_10y",), keys).select(
-        *keys, "date", "real_rate_10y", "inflation_yoy", "dgs10"
+    """The latest month with a real 10-year rate, beside the products' nominal yields."""
+    latest = latest_by_panel(metrics, keys)
+    return latest.where(F.col("latest").isNotNull()).select(
+        *keys,
+        F.col("latest.date").alias("date"),
+        F.col("latest.real_rate_10y").alias("real_rate_10y"),
+        F.col("latest.inflation_yoy").alias("inflation_yoy"),
+        F.col("latest.dgs10").alias("dgs10"),
+        F.col("mortgage.mortgage30us").alias("mortgage_nominal"),
+        F.col("deposit.mmnrnj").alias("deposit_nominal"),
     )
-    pivot = product_pivot(deposit_vs_loan(metrics, keys), keys)
-    return latest.join(pivot, list(keys), "left")
 
 
 def kpi_snapshot(metrics: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
