@@ -83,15 +83,18 @@ def publish_report(
     keep_complete: bool = False,
     extra: dict[str, DataFrame] | None = None,
 ) -> list[datasets.Published]:
-    """Publish the four datasets (plus ``extra`` ones); returns the four publications.
+    """Publish the four datasets, the kpi_summary display rows and ``extra`` ones.
 
-    With ``keep_complete``, a dataset whose newest version was published from
-    the same inputs (same fingerprint) is kept as it is.
+    Returns the four publications. Metrics are checkpointed first, so every
+    dataset reads them instead of recomputing them from the raw rows. With
+    ``keep_complete``, a dataset whose newest version was published from the
+    same inputs (same fingerprint) is kept as it is.
     """
     spark = metrics.sparkSession
     checkpoint_root(spark)
     metrics = metrics.checkpoint(eager=True)
     frames = report_frames(metrics)
+    extra = {"kpi_summary": reports.kpi_summary(frames["kpis"]), **(extra or {})}
     published = []
     for name in REPORT_DATASETS:
         current = datasets.latest(spark, out_dir, name)
@@ -99,7 +102,7 @@ def publish_report(
             published.append(current)
             continue
         published.append(datasets.publish(frames[name], out_dir, name, fingerprint))
-    for name, df in (extra or {}).items():
+    for name, df in extra.items():
         current = datasets.latest(spark, out_dir, name)
         if keep_complete and current is not None and current.fingerprint == fingerprint:
             continue
@@ -125,13 +128,8 @@ def run_report(
         [tables.table_path(tables_dir, n) for n in ("observations", "panels", "series_catalog")],
         params,
     )
-    kpis_summary = reports.kpi_summary(reports.kpi_snapshot(metrics, params.keys), params.keys)
     published = publish_report(
-        metrics,
-        out_dir,
-        fingerprint,
-        keep_complete,
-        extra={"kpi_summary": kpis_summary, "rejected_panels": rejected},
+        metrics, out_dir, fingerprint, keep_complete, extra={"rejected_panels": rejected}
     )
     return datasets.counts_frame(spark, published)
 

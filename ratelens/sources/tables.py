@@ -105,3 +105,31 @@ def feed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def series_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "series_catalog")
+
+
+# Fields of an observation record as delivered in JSON files.
+JSON_RECORD_SCHEMA = T.StructType(
+    [
+        T.StructField("date", T.DateType()),
+        T.StructField("series_id", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+    ]
+)
+
+
+def read_json_records(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType = JSON_RECORD_SCHEMA,
+    array_file: bool = True,
+) -> DataFrame:
+    """Records from JSON files with a declared schema (no inference).
+
+    ``array_file=True`` reads files that each hold one JSON array of objects
+    (an empty array gives no rows); ``False`` reads JSON Lines, which Spark can
+    split across tasks. Fields that do not cast to their type become NULL.
+    """
+    reader = spark.read.schema(schema).option("mode", "PERMISSIVE").option("dateFormat", "yyyy-MM-dd")
+    if array_file:
+        reader = reader.option("multiLine", True)
+    return reader.json(path)
