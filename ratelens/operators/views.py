@@ -54,7 +54,15 @@ def pick_order(first_vintage: bool = False) -> Column:
     )
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], first_vintage: bool) -> DataFrame:
+def _pick(
+    rows: DataFrame, keys: Sequence[str], first_vintage: bool, vintages: bool = True
+) -> DataFrame:
+    """One row per key and date; ``vintages`` adds the count of distinct vintages.
+
+    Without the count the pick is a single aggregation with a map-side step;
+    the distinct count adds one more (partial aggregation by key and vintage).
+    """
+    counts = [F.count_distinct("realtime_start").alias("vintages")] if vintages else []
     picked = rows.groupBy(*keys, "series_id", "date").agg(
         F.max(
             F.struct(
@@ -64,7 +72,7 @@ def _pick(rows: DataFrame, keys: Sequence[str], first_vintage: bool) -> DataFram
                 F.col("loaded_at"),
             )
         ).alias("pick"),
-        F.count_distinct("realtime_start").alias("vintages"),
+        *counts,
     )
     return picked.select(
         *keys,
@@ -73,19 +81,23 @@ def _pick(rows: DataFrame, keys: Sequence[str], first_vintage: bool) -> DataFram
         F.col("pick.value").alias("value"),
         F.col("pick.realtime_start").alias("realtime_start"),
         F.col("pick.loaded_at").alias("loaded_at"),
-        "vintages",
+        *(["vintages"] if vintages else []),
     )
 
 
 def current_view(
-    observations: DataFrame, catalog: DataFrame, keys: Sequence[str] = KEYS
+    observations: DataFrame,
+    catalog: DataFrame,
+    keys: Sequence[str] = KEYS,
+    vintages: bool = True,
 ) -> DataFrame:
     """One row per (entity, series_id, date): the latest published vintage.
 
     Rows without a date or with a damaged series code are dropped. ``vintages``
-    counts the distinct ``realtime_start`` values seen for the key.
+    counts the distinct ``realtime_start`` values seen for the key (skip it
+    with ``vintages=False`` when it is not needed).
     """
-    return _pick(catalog_rows(observations, catalog), keys, first_vintage=False)
+    return _pick(catalog_rows(observations, catalog), keys, False, vintages)
 
 
 def first_release_view(
@@ -139,4 +151,4 @@ def selected_rows(
     keys: Sequence[str] = KEYS,
 ) -> DataFrame:
     """Current-view rows of the listed series on or after the start date."""
-    return _pick(selected_raw(observations, catalog, series, start_date), keys, False)
+    return _pick(selected_raw(observations, catalog, series, start_date), keys, False, False)

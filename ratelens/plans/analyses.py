@@ -137,12 +137,13 @@ def damaged_series_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def series_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.series_coverage(views.current_view(*_obs_catalog(spark, tables_dir)))
+    obs, catalog = _obs_catalog(spark, tables_dir)
+    return quality.series_coverage(views.current_view(obs, catalog, vintages=False))
 
 
 def series_cadence_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     obs, catalog = _obs_catalog(spark, tables_dir)
-    return quality.series_cadence_check(views.current_view(obs, catalog), catalog)
+    return quality.series_cadence_check(views.current_view(obs, catalog, vintages=False), catalog)
 
 
 def revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,5 +201,6 @@ def json_records_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_overlap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     obs, catalog = _obs_catalog(spark, tables_dir)
     ingested = feeds.feed_ingest(tables.feed_batches(spark, tables_dir))
-    return quality.feed_overlap_report(ingested, views.current_view(obs, catalog), catalog)
+    current = views.current_view(obs, catalog, vintages=False)
+    return quality.feed_overlap_report(ingested, current, catalog)
 

@@ -161,7 +161,8 @@ def table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed_rows = feed_rows_for_catalog(tables.feed_batches(spark, tables_dir), catalog)
     name = f"current_observations_{uuid.uuid4().hex[:12]}"
     location = run_folder(spark, name)
-    return write_current_table(spark, views.current_view(obs, catalog), feed_rows, name, location)
+    current = views.current_view(obs, catalog, vintages=False)
+    return write_current_table(spark, current, feed_rows, name, location)
 
 
 def upsert_candidates(current: DataFrame, feed_rows: DataFrame) -> DataFrame:
@@ -236,7 +237,8 @@ def observations_upsert(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Merge valid feed rows into the current view and publish the curated table."""
     obs, catalog = tables.observations(spark, tables_dir), tables.series_catalog(spark, tables_dir)
     feed_rows = feed_rows_for_catalog(tables.feed_batches(spark, tables_dir), catalog)
-    merged = merge_newest(upsert_candidates(views.current_view(obs, catalog), feed_rows))
+    current = views.current_view(obs, catalog, vintages=False)
+    merged = merge_newest(upsert_candidates(current, feed_rows))
     out_dir = out_dir or run_folder(spark, "curated")
     datasets.publish(merged, out_dir, "curated_observations")
     curated = datasets.read(spark, out_dir, "curated_observations")
