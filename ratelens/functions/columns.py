@@ -51,9 +51,22 @@ def months_between_labels(later: str | Column, earlier: str | Column) -> Column:
     return (F.year(later) - F.year(earlier)) * 12 + (F.month(later) - F.month(earlier))
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_midnight_micros(d: str | Column) -> Column:
+    """Microseconds since the epoch at midnight UTC of a date (any session time zone)."""
+    return F.unix_date(col_of(d)).cast("long") * F.lit(MICROS_PER_DAY)
+
+
 def utc_midnight(d: str | Column) -> Column:
-    """Midnight UTC at the start of a date, as a timestamp (session time zone is UTC)."""
-    return F.to_timestamp(col_of(d))
+    """Midnight UTC at the start of a date, as a timestamp (any session time zone)."""
+    return F.timestamp_micros(utc_midnight_micros(d))
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of a timestamp (any session time zone)."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col_of(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
 def two_decimals(c: str | Column) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratelens.functions.columns import utc_midnight_micros
 from ratelens.operators import analytics, calendar, quality, views
 from ratelens.operators.regimes import real_rate_regime_clusters as cluster_regimes
 from ratelens.plans import monitor
@@ -115,9 +116,9 @@ def distinct_series_per_panel(spark: SparkSession, tables_dir: str) -> DataFrame
 def arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     obs, catalog = _obs_catalog(spark, tables_dir)
     rows = obs.join(views.catalog_codes(catalog), "series_id", "left_semi")
-    lag_hours = (
-        F.unix_micros("loaded_at") - F.unix_micros(F.to_timestamp("realtime_start"))
-    ) / F.lit(3_600_000_000.0)
+    lag_hours = (F.unix_micros("loaded_at") - utc_midnight_micros("realtime_start")) / F.lit(
+        3_600_000_000.0
+    )
     q = F.percentile_approx(lag_hours, [0.5, 0.99], analytics.QUANTILE_ACCURACY)
     return rows.groupBy("series_id").agg(F.count(F.lit(1)).alias("rows"), q.alias("q")).select(
         "series_id", "rows", F.col("q")[0].alias("p50_hours"), F.col("q")[1].alias("p99_hours")

@@ -244,11 +244,12 @@ def single_panel_report(
 MARK = "_mark"
 
 
-def _read_mark(spark: SparkSession, state_dir: str):
+def _read_mark(spark: SparkSession, state_dir: str) -> int | None:
+    """The stored mark: greatest ``loaded_at`` processed, in microseconds since the epoch."""
     names = [n for n in storage.list_names(spark, f"{state_dir}/{MARK}") if n.endswith(".json")]
     if not names:
         return None
-    return json.loads(storage.read_text(spark, f"{state_dir}/{MARK}/{names[-1]}"))["loaded_at"]
+    return int(json.loads(storage.read_text(spark, f"{state_dir}/{MARK}/{names[-1]}"))["loaded_at_us"])
 
 
 def refresh_kpis(
@@ -267,11 +268,12 @@ def refresh_kpis(
     """
     mark = _read_mark(spark, state_dir)
     previous = datasets.latest(spark, state_dir, "kpis")
+    loaded_us = F.unix_micros("loaded_at")
     new_rows = observations
     if mark is not None and previous is not None:
-        new_rows = observations.where(F.col("loaded_at") > F.to_timestamp(F.lit(mark)))
+        new_rows = observations.where(loaded_us > F.lit(mark))
     touched = new_rows.select("entity").distinct()
-    high = new_rows.agg(F.max("loaded_at").alias("m")).first()["m"]
+    high = new_rows.agg(F.max(loaded_us).alias("m")).first()["m"]
     if high is None and previous is not None:
         return datasets.read(spark, state_dir, "kpis")
     affected = observations.join(touched, "entity", "left_semi")
@@ -288,11 +290,8 @@ def refresh_kpis(
         fresh = kept.unionByName(fresh)
     datasets.publish(fresh, state_dir, "kpis")
     if high is not None:
-        stamp = high.strftime("%Y-%m-%dT%H:%M:%S.%f")
         storage.write_text_atomically(
-            spark,
-            f"{state_dir}/{MARK}/{stamp.replace(':', '').replace('.', '')}.json",
-            json.dumps({"loaded_at": stamp}),
+            spark, f"{state_dir}/{MARK}/{int(high):020d}.json", json.dumps({"loaded_at_us": int(high)})
         )
     return datasets.read(spark, state_dir, "kpis")
 

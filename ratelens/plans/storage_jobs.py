@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratelens.functions.columns import utc_date, utc_midnight
 from ratelens.operators import views
 from ratelens.plans import monitor
 from ratelens.session import run_folder
@@ -149,7 +150,7 @@ def write_current_table(
         "series_id",
         "date",
         "value",
-        F.to_date("received_at").alias("realtime_start"),
+        utc_date("received_at").alias("realtime_start"),
         F.col("received_at").alias("loaded_at"),
     )
     appended.write.insertInto(table)
@@ -172,7 +173,7 @@ def upsert_candidates(current: DataFrame, feed_rows: DataFrame) -> DataFrame:
         "series_id",
         "date",
         "value",
-        F.to_timestamp("realtime_start").alias("published_at"),
+        utc_midnight("realtime_start").alias("published_at"),
         F.col("loaded_at"),
         F.lit(False).alias("from_feed"),
         F.lit(None).cast("bigint").alias("batch_id"),

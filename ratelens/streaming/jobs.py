@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ratelens.functions.columns import utc_midnight
+from ratelens.functions.columns import utc_date, utc_midnight_micros
 from ratelens.operators import calendar, reports, views
 from ratelens.plans.monitor import DEFAULTS, MonitorParams, metrics_from_monthly
 from ratelens.session import run_folder
@@ -70,7 +70,7 @@ def _run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
 
 def late_rows(stream: DataFrame, days: int = 30) -> DataFrame:
     """Rows loaded more than ``days`` days after midnight UTC of their vintage."""
-    delay_micros = F.unix_micros("loaded_at") - F.unix_micros(utc_midnight("realtime_start"))
+    delay_micros = F.unix_micros("loaded_at") - utc_midnight_micros("realtime_start")
     limit = F.lit(days * 86_400_000_000)
     return stream.where(delay_micros > limit).select(
         "entity",
@@ -119,11 +119,14 @@ def _keyed_stream(
 
 
 def arrival_counts(stream: DataFrame) -> DataFrame:
-    """Rows and NULL values per UTC day of arrival and delivery channel."""
+    """Rows and NULL values per UTC day of arrival and delivery channel.
+
+    Tumbling windows are aligned to the epoch, so each one is a UTC day.
+    """
     return stream.groupBy(F.window("loaded_at", "1 day").alias("w"), "source").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("value").isNull(), 1)).alias("null_values"),
-    ).select(F.to_date("w.start").alias("day"), "source", "rows", "null_values")
+    ).select(utc_date("w.start").alias("day"), "source", "rows", "null_values")
 
 
 def run_arrival_counts(
