@@ -195,7 +195,7 @@ def single_panel_run(
     out_dir: str,
     start_date: date = DEFAULTS.start_date,
 ) -> DataFrame:
-    """The reference run for one panel: four datasets written, its kpis row returned.
+    """The monitor run for one panel: four datasets written, its kpis row returned.
 
     Only the panel's rows count. When it has no usable rows the datasets are
     written empty with their types and ``trend`` holds its single
