@@ -6,6 +6,7 @@ Every job writes into a folder it is given (or a fresh folder under the shared
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable
 
@@ -138,13 +139,27 @@ def feed_rows_for_catalog(batches: DataFrame, catalog: DataFrame) -> DataFrame:
     return feeds.feed_ingest(batches).join(views.catalog_codes(catalog), "series_id", "left_semi")
 
 
+def replace_table(spark: SparkSession, df: DataFrame, table: str, base_location: str) -> None:
+    """Replace a catalog table's content without deleting the previous files.
+
+    The new content is written to a fresh version folder under
+    ``base_location``; a new table is created there, or an existing one is
+    pointed at it, so readers switch from the old complete content to the new.
+    """
+    version = f"{base_location.rstrip('/')}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(version)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=version, source="parquet", schema=df.schema)
+
+
 def write_current_table(
     spark: SparkSession, current: DataFrame, feed_rows: DataFrame, table: str, location: str
 ) -> DataFrame:
-    """Overwrite a catalog table with the current view, then append feed rows to it."""
-    current.select(*CURRENT_VIEW_COLUMNS).write.mode("overwrite").option("path", location).saveAsTable(
-        table
-    )
+    """Replace a catalog table's content with the current view, then append feed rows."""
+    replace_table(spark, current.select(*CURRENT_VIEW_COLUMNS), table, location)
     appended = feed_rows.select(
         "entity",
         "series_id",
