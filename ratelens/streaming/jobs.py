@@ -15,7 +15,7 @@ query for continuous use.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,10 +99,15 @@ def run_late_rows(
 # --- keyed aggregations in update mode -----------------------------------------------
 
 
+# Fold a keyed log into a snapshot after this many micro-batches.
+COMPACT_EVERY = 20
+
+
 def _keyed_stream(
     spark: SparkSession,
     aggregated: DataFrame,
     log: BatchLog,
+    keys: Sequence[str],
     checkpoint: str,
     available_now: bool,
     after_batch: Callable[[DataFrame, int], None] | None = None,
@@ -113,6 +118,8 @@ def _keyed_stream(
         log.write(batch, batch_id)
         if after_batch is not None:
             after_batch(batch, batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            log.compact(keys, batch_id)
 
     writer = aggregated.writeStream.outputMode("update").foreachBatch(commit)
     return _run(writer, checkpoint, available_now)
@@ -134,7 +141,9 @@ def run_arrival_counts(
 ) -> DataFrame:
     log = BatchLog(spark, f"{out_dir}/arrival_counts")
     counts = arrival_counts(source)
-    _keyed_stream(spark, counts, log, f"{out_dir}/_checkpoint", available_now).awaitTermination()
+    _keyed_stream(
+        spark, counts, log, ("day", "source"), f"{out_dir}/_checkpoint", available_now
+    ).awaitTermination()
     return log.read_latest(("day", "source"), counts.schema)
 
 
@@ -155,7 +164,9 @@ def run_monthly_last(
 ) -> DataFrame:
     log = BatchLog(spark, f"{out_dir}/monthly_last")
     monthly = monthly_last_stream(source, catalog)
-    _keyed_stream(spark, monthly, log, f"{out_dir}/_checkpoint", available_now).awaitTermination()
+    _keyed_stream(
+        spark, monthly, log, MONTHLY_KEYS, f"{out_dir}/_checkpoint", available_now
+    ).awaitTermination()
     return log.read_latest(MONTHLY_KEYS, monthly.schema)
 
 
@@ -191,9 +202,11 @@ def run_kpi_snapshot(
             F.lit(False).alias("present"),
         )
         kpi_log.write(present.unionByName(tombstones), batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            kpi_log.compact(("entity",), batch_id)
 
     _keyed_stream(
-        spark, monthly, monthly_log, f"{out_dir}/_checkpoint", available_now, recompute
+        spark, monthly, monthly_log, MONTHLY_KEYS, f"{out_dir}/_checkpoint", available_now, recompute
     ).awaitTermination()
     current = kpi_log.read_latest(("entity",))
     if current is None:

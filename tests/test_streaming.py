@@ -76,3 +76,17 @@ def test_feed_stream_equals_batch(spark, sf001):
 def test_late_rows_are_flagged_with_whole_days(spark, sf001):
     got = streaming.streaming_late_rows(spark, sf001).collect()
     assert got and all(r.delay_days >= 30 for r in got)
+
+
+def test_keyed_log_compaction_keeps_the_latest_rows(spark):
+    from ratelens.streaming.batch_log import BatchLog
+
+    log = BatchLog(spark, run_folder(spark, "log"))
+    schema = "k bigint, v string"
+    log.write(spark.createDataFrame([(1, "a"), (2, "b")], schema), 0)
+    log.write(spark.createDataFrame([(1, "c")], schema), 1)
+    log.compact(("k",), 1)
+    log.write(spark.createDataFrame([(2, "d"), (3, "e")], schema), 2)
+    log.write(spark.createDataFrame([(9, "replayed")], schema), 1)
+    got = sorted(tuple(r) for r in log.read_latest(("k",)).collect())
+    assert got == [(1, "c"), (2, "d"), (3, "e")]
