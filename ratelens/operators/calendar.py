@@ -143,12 +143,10 @@ def dense_monthly_panel(
     """
     columns = [series_column(s) for s in series]
     origin_col = F.lit(origin).cast("date")
-    observed = (
-        monthly.where(F.col("month") >= origin_col)
-        .repartition(*keys)
-        .groupBy(*keys, "month")
-        .agg(*pivot_columns(series))
-    )
+    in_range = monthly.where(F.col("month") >= origin_col)
+    if keys:
+        in_range = in_range.repartition(*keys)
+    observed = in_range.groupBy(*keys, "month").agg(*pivot_columns(series))
     by_month = Window.partitionBy(*keys).orderBy("month")
     running = by_month.rowsBetween(Window.unboundedPreceding, 0)
     filled = observed.select(

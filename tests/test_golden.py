@@ -8,7 +8,7 @@ import pytest
 
 from builders import GOLDEN, catalog, d, observations
 from ratelens.operators import reports
-from ratelens.plans.monitor import DEFAULTS, build_metrics, monthly_panel, monthly_values
+from ratelens.plans.monitor import DEFAULTS, MonitorParams, build_metrics, monthly_panel, monthly_values
 
 
 @pytest.fixture(scope="module")
@@ -76,3 +76,16 @@ def test_default_parameters_are_the_monitors():
     assert DEFAULTS.start_date == dt.date(2010, 1, 1)
     assert DEFAULTS.origin == dt.date(2010, 1, 1)
     assert DEFAULTS.lag == 12
+
+
+def test_single_panel_without_keys(spark):
+    """With no panel key the chain runs on one panel, and the trend always has one row."""
+    params = MonitorParams(keys=())
+    obs = observations(spark, GOLDEN).drop("entity")
+    metrics = build_metrics(obs, catalog(spark), params)
+    assert metrics.columns[0] == "date" and metrics.count() == 13
+    kpis = reports.kpi_snapshot(metrics, keys=()).collect()
+    assert len(kpis) == 1 and round(kpis[0].current_real_rate_10y, 6) == -1.041176
+    empty = build_metrics(obs.where("date < DATE '2000-01-01'"), catalog(spark), params)
+    trend = reports.rate_trend(empty, keys=()).collect()
+    assert [tuple(r) for r in trend] == [(None, None, None, "down")]
