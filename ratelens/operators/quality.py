@@ -50,51 +50,52 @@ def classify_codes(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     ).drop("norm_code")
 
 
-def observation_quality_report(
-    observations: DataFrame, catalog: DataFrame, current: DataFrame
-) -> DataFrame:
+def observation_quality_report(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per panel: copies, missing dates and values, NaN, bad codes, revisions, bad levels.
 
-    ``current`` is the current view (with ``vintages``). Copies are counted from
-    one aggregation over whole rows (NULL equals NULL and NaN equals NaN in
-    grouping), so no row is compared with another directly.
+    Every count is a function of a row's content, so the raw rows are read and
+    shuffled once: one partial aggregation turns them into distinct rows with
+    their multiplicity ``n`` (NULL equals NULL and NaN equals NaN in grouping).
+    The rest is a single chain over those distinct rows: counts per
+    (panel, series, date), with the number of distinct vintages of catalog
+    observations, then totals per panel.
     """
-    coded = classify_codes(observations, catalog)
-    copies = (
-        observations.groupBy(*RAW_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("entity")
-        .agg(F.sum(F.col("n") - 1).alias("exact_copies"))
-    )
+    distinct = observations.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    coded = classify_codes(distinct, catalog)
+    n = F.col("n")
     damaged = ~F.col("is_catalog") & F.col("matched_code").isNotNull()
     unknown = ~F.col("is_catalog") & F.col("matched_code").isNull()
-    counts = coded.groupBy("entity").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("date").isNull(), 1)).alias("null_dates"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("null_values"),
-        F.count(F.when(F.isnan("value"), 1)).alias("nan_values"),
-        F.count(F.when(damaged, 1)).alias("damaged_codes"),
-        F.count(F.when(unknown, 1)).alias("unknown_codes"),
-        F.count(
-            F.when((F.col("series_id") == "CPIAUCSL") & (F.col("value") <= 0), 1)
-        ).alias("bad_index_levels"),
+    conditions = {
+        "null_dates": F.col("date").isNull(),
+        "null_values": F.col("value").isNull(),
+        "nan_values": F.isnan("value"),
+        "damaged_codes": damaged,
+        "unknown_codes": unknown,
+        "bad_index_levels": (F.col("series_id") == "CPIAUCSL") & (F.col("value") <= 0),
+    }
+    dated_catalog_row = F.col("is_catalog") & F.col("date").isNotNull()
+    per_key = coded.groupBy("entity", "series_id", "date").agg(
+        F.sum(n).alias("rows"),
+        F.sum(n - 1).alias("exact_copies"),
+        *[F.sum(F.when(c, n)).alias(name) for name, c in conditions.items()],
+        F.count_distinct(F.when(dated_catalog_row, F.col("realtime_start"))).alias("vintages"),
     )
-    revised = (
-        current.where(F.col("vintages") >= 2)
-        .groupBy("entity")
-        .agg(F.count(F.lit(1)).alias("revised_keys"))
+    totals = per_key.groupBy("entity").agg(
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.sum("exact_copies").cast("bigint").alias("exact_copies"),
+        *[F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name in conditions],
+        F.count(F.when(F.col("vintages") >= 2, 1)).alias("revised_keys"),
     )
-    report = counts.join(copies, "entity", "left").join(revised, "entity", "left")
-    return report.select(
+    return totals.select(
         "entity",
         "rows",
-        F.coalesce("exact_copies", F.lit(0)).cast("bigint").alias("exact_copies"),
+        "exact_copies",
         "null_dates",
         "null_values",
         "nan_values",
         "damaged_codes",
         "unknown_codes",
-        F.coalesce("revised_keys", F.lit(0)).cast("bigint").alias("revised_keys"),
+        "revised_keys",
         "bad_index_levels",
     )
 

@@ -130,7 +130,7 @@ def arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def observation_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     obs, catalog = _obs_catalog(spark, tables_dir)
-    return quality.observation_quality_report(obs, catalog, views.current_view(obs, catalog))
+    return quality.observation_quality_report(obs, catalog)
 
 
 def damaged_series_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
