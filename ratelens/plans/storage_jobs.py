@@ -134,6 +134,27 @@ def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- catalog tables, upsert, archive --------------------------------------------------
 
 
+def publish_feeds(batches: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Parse deliveries once; publish valid rows and the quarantine; read both back."""
+    judged = feeds.judge_feed(batches).persist()
+    try:
+        datasets.publish(feeds.valid_rows(judged), out_dir, "feed_observations")
+        datasets.publish(feeds.rejected_rows(judged), out_dir, "feed_quarantine")
+    finally:
+        judged.unpersist()
+    spark = batches.sparkSession
+    return (
+        datasets.read(spark, out_dir, "feed_observations"),
+        datasets.read(spark, out_dir, "feed_quarantine"),
+    )
+
+
+def feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the feed deliveries into a new folder; the valid rows read back."""
+    valid, _ = publish_feeds(tables.feed_batches(spark, tables_dir), run_folder(spark, "feeds"))
+    return valid
+
+
 def feed_rows_for_catalog(batches: DataFrame, catalog: DataFrame) -> DataFrame:
     """Valid feed rows whose series code is a catalog code, exactly."""
     return feeds.feed_ingest(batches).join(views.catalog_codes(catalog), "series_id", "left_semi")

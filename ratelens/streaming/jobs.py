@@ -226,10 +226,11 @@ def run_feed_ingest(
     stream = source
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        reject_log.write(feeds.feed_quarantine(batch), batch_id)
-        valid_log.write(feeds.feed_ingest(batch), batch_id)
-        batch.unpersist()
+        # One parse per micro-batch serves both outputs.
+        judged = feeds.judge_feed(batch).persist()
+        reject_log.write(feeds.rejected_rows(judged), batch_id)
+        valid_log.write(feeds.valid_rows(judged), batch_id)
+        judged.unpersist()
 
     writer = stream.writeStream.foreachBatch(commit)
     _run(writer, f"{out_dir}/_checkpoint", available_now).awaitTermination()

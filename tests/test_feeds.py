@@ -161,3 +161,14 @@ def test_lenient_loaders_keep_uncastable_fields_as_null(spark):
     rows = {(r.batch_id, r.position): r for r in feeds.positional_rows(batches).collect()}
     assert rows[(15, 1)].value is None and rows[(15, 1)].date == dt.date(2021, 1, 5)
     assert (16, 1) not in rows and (16, 2) not in rows
+
+
+def test_published_feed_outputs_read_back(spark, sf001):
+    from ratelens.plans import storage_jobs
+    from ratelens.session import run_folder
+
+    batches = tables.feed_batches(spark, sf001)
+    valid, rejects = storage_jobs.publish_feeds(batches, run_folder(spark, "feeds"))
+    assert valid.count() == feeds.feed_ingest(batches).count()
+    assert rejects.count() == feeds.feed_quarantine(batches).count()
+    assert valid.dtypes == feeds.feed_ingest(batches).dtypes
