@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
@@ -22,6 +23,8 @@ from ratelens.session import checkpoint_root, run_folder
 from ratelens.sinks import datasets, storage
 from ratelens.sources import tables
 
+LOG = logging.getLogger(__name__)
+
 REPORT_DATASETS = ("fisher_gap", "deposit_vs_loan", "trend", "kpis")
 
 
@@ -218,6 +221,10 @@ def single_panel_run(
         datasets.publish(unkeyed[name], out_dir, name)
     summary = reports.kpi_summary(frames["kpis"]).drop("entity")
     datasets.publish(summary, out_dir, "kpi_summary")
+    # One panel has at most one kpis row, so this reads back a single row.
+    shown = datasets.read(spark, out_dir, "kpi_summary").first()
+    if shown is not None:
+        LOG.info("kpi summary for panel %s: %s", entity, " | ".join(str(v) for v in shown))
     return unkeyed["kpis"]
 
 
