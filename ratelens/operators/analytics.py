@@ -277,3 +277,26 @@ def inflation_forecast_ar1(metrics: DataFrame, keys: Sequence[str] = KEYS) -> Da
             F.when(is_real(latest_x), a + b * latest_x).alias("forecast"),
         )
     )
+
+
+def fisher_real_rate(metrics: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Exact Fisher real 10-year rate beside the published difference.
+
+    ``fisher_real_rate_10y = 100 * ((1 + dgs10/100) / (1 + inflation/100) - 1)``;
+    NULL when inflation is -100 % or below (no price level to divide by).
+    ``approximation_gap`` is the published difference minus the exact rate.
+    """
+    growth = F.lit(1.0) + F.col("inflation_yoy") / F.lit(100.0)
+    exact = F.when(
+        growth > 0,
+        F.lit(100.0) * ((F.lit(1.0) + F.col("dgs10") / F.lit(100.0)) / growth - F.lit(1.0)),
+    )
+    return metrics.select(
+        *keys,
+        "date",
+        "dgs10",
+        "inflation_yoy",
+        "real_rate_10y",
+        exact.alias("fisher_real_rate_10y"),
+        (F.col("real_rate_10y") - exact).alias("approximation_gap"),
+    )

@@ -276,3 +276,12 @@ def feed_overlap_report(
         F.count(F.when(same, 1)).alias("same_rows"),
         F.count(F.when(is_known & ~same, 1)).alias("changed_rows"),
     )
+
+
+def stale_series_alert(ages: DataFrame, max_months: int = 12) -> DataFrame:
+    """Series whose value in the panel's last month is older than ``max_months``.
+
+    ``ages`` is the result of :func:`fill_age`; a discontinued series that is
+    still carried into current figures shows up here.
+    """
+    return ages.where(F.col("months_stale") > F.lit(max_months))

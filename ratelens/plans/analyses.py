@@ -205,3 +205,11 @@ def feed_overlap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     current = views.current_view(obs, catalog, vintages=False)
     return quality.feed_overlap_report(ingested, current, catalog)
 
+
+
+def fisher_real_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.fisher_real_rate(_metrics(spark, tables_dir))
+
+
+def stale_series_alert(spark: SparkSession, tables_dir: str, max_months: int = 12) -> DataFrame:
+    return quality.stale_series_alert(fill_age(spark, tables_dir), max_months)

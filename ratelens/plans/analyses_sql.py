@@ -650,3 +650,21 @@ WHERE a.root_entity IS NOT NULL
 GROUP BY a.root_entity
 """
 )
+
+FISHER_REAL_RATE_SQL = _with(
+    """
+f AS (
+  SELECT entity, date, dgs10, inflation_yoy, real_rate_10y,
+         CASE WHEN 1.0 + inflation_yoy / 100.0 > 0
+              THEN 100.0 * ((1.0 + dgs10 / 100.0) / (1.0 + inflation_yoy / 100.0) - 1.0) END
+           AS fisher_real_rate_10y
+  FROM metrics
+)
+SELECT *, real_rate_10y - fisher_real_rate_10y AS approximation_gap FROM f
+"""
+)
+
+STALE_SERIES_ALERT_SQL = FILL_AGE_SQL.replace(
+    "FROM u WHERE source_month IS NOT NULL",
+    "FROM u WHERE source_month IS NOT NULL AND datediff('month', source_month, last_month) > 12",
+)
