@@ -78,3 +78,11 @@ def file_signature(spark: SparkSession, path: str) -> list[tuple[str, int, int]]
         name = str(status.getPath().toString())
         found.append((name, int(status.getLen()), int(status.getModificationTime())))
     return sorted(found)
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under a path (one summary call to the file system)."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return 0
+    return int(fs.getContentSummary(p).getLength())

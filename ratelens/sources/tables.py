@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ratelens.sinks import storage
+
 OBSERVATIONS_SCHEMA = T.StructType(
     [
         T.StructField("entity", T.LongType()),
@@ -91,8 +93,31 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(tables_dir, name), SCHEMAS[name])
 
 
+def spread_small_input(df: DataFrame, path: str) -> DataFrame:
+    """Spread a small input over all cores before heavy per-row work.
+
+    A table whose files hold fewer scan splits than the cluster has cores (a
+    few small files, or one file with a single row group) is read by a few
+    tasks only. When the whole input is that small, a round-robin repartition
+    costs little and lets every core take part; a large input is left as
+    scanned, so it never pays for an extra shuffle. Filters and column pruning
+    still reach the scan below the repartition.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    split = int(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728").rstrip("b"))
+    if storage.total_bytes(spark, path) < cores * split:
+        return df.repartition(cores)
+    return df
+
+
+def read_spread(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table read with :func:`spread_small_input` applied."""
+    return spread_small_input(read_table(spark, tables_dir, name), table_path(tables_dir, name))
+
+
 def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "observations")
+    return read_spread(spark, tables_dir, "observations")
 
 
 def panels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,7 +125,7 @@ def panels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "feed_batches")
+    return read_spread(spark, tables_dir, "feed_batches")
 
 
 def series_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

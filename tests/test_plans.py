@@ -44,3 +44,16 @@ def test_metrics_plan_shuffles_twice(spark, sf001):
         if line.startswith("Arguments: hashpartitioning(entity")
     ]
     assert len(keyed) == 2, plan
+
+
+def test_inputs_large_enough_to_split_are_not_respread(spark, sf001):
+    """Only an input too small to give every core a scan split gets spread."""
+    small = _plan(monitor.metrics(spark, sf001))
+    assert "RoundRobinPartitioning" in small
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        large = _plan(monitor.metrics(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert "RoundRobinPartitioning" not in large
