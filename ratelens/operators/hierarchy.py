@@ -225,3 +225,24 @@ def root_kpi_rollup(ancestry: DataFrame, kpis: DataFrame) -> DataFrame:
             F.avg("inflation").alias("avg_inflation"),
         )
     )
+
+
+def currency_kpi_rollup(panels: DataFrame, kpis: DataFrame) -> DataFrame:
+    """Current real rates and inflation compared across panel currencies.
+
+    One row per currency of the panels that have kpis (panels without a
+    currency, or missing from the panel table, form the NULL group): how many,
+    and the mean, least and greatest current real rate and mean inflation.
+    """
+    currency = panels.select("entity", "currency")
+    return (
+        kpis.join(currency, "entity", "left")
+        .groupBy("currency")
+        .agg(
+            F.count(F.lit(1)).alias("panels"),
+            F.avg("current_real_rate_10y").alias("avg_real_rate"),
+            F.min("current_real_rate_10y").alias("min_real_rate"),
+            F.max("current_real_rate_10y").alias("max_real_rate"),
+            F.avg("current_inflation_yoy").alias("avg_inflation"),
+        )
+    )

@@ -668,3 +668,15 @@ STALE_SERIES_ALERT_SQL = FILL_AGE_SQL.replace(
     "FROM u WHERE source_month IS NOT NULL",
     "FROM u WHERE source_month IS NOT NULL AND datediff('month', source_month, last_month) > 12",
 )
+
+REAL_RATE_BY_CURRENCY_SQL = _with(
+    """
+c AS (
+  SELECT p.currency, k.current_real_rate_10y AS r, k.current_inflation_yoy AS i
+  FROM kpis k LEFT JOIN panels p ON p.entity = k.entity
+)
+SELECT currency, COUNT(*) AS panels, AVG(r) AS avg_real_rate, MIN(r) AS min_real_rate,
+       MAX(r) AS max_real_rate, AVG(i) AS avg_inflation
+FROM c GROUP BY currency
+"""
+)

@@ -29,3 +29,9 @@ def hierarchy_real_rate_rollup(spark: SparkSession, tables_dir: str) -> DataFram
 def country_kpi_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     ancestry = hierarchy.panel_ancestry(tables.panels(spark, tables_dir))
     return hierarchy.root_kpi_rollup(ancestry, monitor.kpi_snapshot(spark, tables_dir))
+
+
+def real_rate_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hierarchy.currency_kpi_rollup(
+        tables.panels(spark, tables_dir), monitor.kpi_snapshot(spark, tables_dir)
+    )
