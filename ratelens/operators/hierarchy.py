@@ -147,56 +147,54 @@ def panel_ancestry(panels: DataFrame) -> DataFrame:
 def subtree_real_rate_rollup(ancestry: DataFrame, kpis: DataFrame) -> DataFrame:
     """Per panel: size of its subtree, panels with a real rate, and their mean.
 
-    Contributions move up one level per round, pre-aggregated by the panel they
-    reach, so a round carries at most one row per ancestor at that level;
-    rounds stop when no contribution can move further (roots, or the edge of a
-    cycle, whose members count only themselves).
+    Binary lifting: after round k every panel holds the totals of the panels
+    below it at distance under 2^k, and a pointer to its 2^k-th ancestor. A
+    round adds, for each panel, the totals of the panels whose pointer names
+    it (one aggregate), then doubles the pointers (one join), so any depth
+    takes O(log depth) rounds. Cycle members count only themselves: edges into
+    and along cycles are cut first, which leaves a forest.
     """
     rate = kpis.select("entity", F.col("current_real_rate_10y").alias("rate"))
-    own = ancestry.join(rate, "entity", "left").select(
-        F.col("entity").alias("node"),
-        F.lit(1).cast("long").alias("panels"),
-        F.when(F.col("rate").isNotNull(), 1).otherwise(0).cast("long").alias("with_kpis"),
-        F.coalesce(F.col("rate"), F.lit(0.0)).alias("rate_sum"),
+    nodes = ancestry.select("entity", "next", "on_cycle")
+    targets = nodes.select(F.col("entity").alias("next"), F.col("on_cycle").alias("next_on_cycle"))
+    cut = ~F.col("on_cycle") & ~F.coalesce(F.col("next_on_cycle"), F.lit(False))
+    forest = nodes.join(targets, "next", "left").select(
+        "entity", F.when(cut, F.col("next")).alias("up")
     )
-    up = ancestry.select(
-        F.col("entity").alias("node"),
-        F.col("next").alias("up"),
-        F.col("on_cycle").alias("node_on_cycle"),
-    )
-    blocked = ancestry.select(F.col("entity").alias("up"), F.col("on_cycle").alias("up_on_cycle"))
-    # A contribution moves from a node to its parent unless either is on a cycle.
-    edges = _checkpoint(
-        up.join(blocked, "up")
-        .where(~F.col("node_on_cycle") & ~F.col("up_on_cycle"))
-        .select("node", "up")
+    state = _checkpoint(
+        forest.join(rate, "entity", "left").select(
+            "entity",
+            "up",
+            F.lit(1).cast("long").alias("panels"),
+            F.when(F.col("rate").isNotNull(), 1).otherwise(0).cast("long").alias("with_kpis"),
+            F.coalesce(F.col("rate"), F.lit(0.0)).alias("rate_sum"),
+        )
     )
-    levels = [own]
-    frontier = _checkpoint(own)
-    while True:
-        frontier = _checkpoint(
-            frontier.join(edges, "node")
-            .groupBy(F.col("up").alias("node"))
+    while state.where(F.col("up").isNotNull()).count() > 0:
+        arriving = (
+            state.where(F.col("up").isNotNull())
+            .groupBy(F.col("up").alias("entity"))
             .agg(
-                F.sum("panels").alias("panels"),
-                F.sum("with_kpis").alias("with_kpis"),
-                F.sum("rate_sum").alias("rate_sum"),
+                F.sum("panels").alias("add_panels"),
+                F.sum("with_kpis").alias("add_with"),
+                F.sum("rate_sum").alias("add_sum"),
             )
         )
-        if frontier.isEmpty():
-            break
-        levels.append(frontier)
-    total = levels[0]
-    for level in levels[1:]:
-        total = total.unionByName(level)
-    sums = total.groupBy("node").agg(
-        F.sum("panels").alias("subtree_panels"),
-        F.sum("with_kpis").alias("with_kpis"),
-        F.sum("rate_sum").alias("rate_sum"),
-    )
-    return sums.select(
-        F.col("node").alias("entity"),
-        "subtree_panels",
+        pointers = state.select(F.col("entity").alias("up"), F.col("up").alias("next_up"))
+        state = _checkpoint(
+            state.join(arriving, "entity", "left")
+            .join(pointers, "up", "left")
+            .select(
+                "entity",
+                F.col("next_up").alias("up"),
+                (F.col("panels") + F.coalesce("add_panels", F.lit(0))).alias("panels"),
+                (F.col("with_kpis") + F.coalesce("add_with", F.lit(0))).alias("with_kpis"),
+                (F.col("rate_sum") + F.coalesce("add_sum", F.lit(0.0))).alias("rate_sum"),
+            )
+        )
+    return state.select(
+        "entity",
+        F.col("panels").alias("subtree_panels"),
         "with_kpis",
         F.when(F.col("with_kpis") > 0, F.col("rate_sum") / F.col("with_kpis")).alias(
             "avg_real_rate"
