@@ -90,3 +90,26 @@ def test_keyed_log_compaction_keeps_the_latest_rows(spark):
     log.write(spark.createDataFrame([(9, "replayed")], schema), 1)
     got = sorted(tuple(r) for r in log.read_latest(("k",)).collect())
     assert got == [(1, "c"), (2, "d"), (3, "e")]
+
+
+def test_kpi_stream_survives_restart(spark, sf001):
+    src = _stage(spark, sf001)
+    landing = run_folder(spark, "landing-kpi")
+    out = run_folder(spark, "kpi-restart")
+    catalog = tables.series_catalog(spark, sf001)
+
+    def land(i):
+        for f in glob.glob(f"{src}/p{i}/*.parquet"):
+            shutil.copy(f, f"{landing}/p{i}-{f.rsplit('/', 1)[1]}")
+
+    def run():
+        source = streaming.observation_stream(spark, landing, files_per_trigger=1)
+        return streaming.run_kpi_snapshot(spark, source, catalog, out)
+
+    land(0)
+    land(1)
+    run()
+    land(2)
+    final = run()
+    want = monitor.kpi_snapshot(spark, sf001)
+    assert_same_rows(rows_of_spark(final.select(*want.columns)), rows_of_spark(want))
