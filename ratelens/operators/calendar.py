@@ -39,6 +39,39 @@ def series_column(series_id: str) -> str:
     return series_id.lower()
 
 
+def monthly_last_state(
+    rows: DataFrame, keys: Sequence[str] = KEYS, first_vintage: bool = False
+) -> DataFrame:
+    """Per (panel, series, month) the maximum of (date, view pick order) with its value.
+
+    The maximum is associative, so states of separate row batches merge with
+    :func:`merge_monthly_states` into the state of all rows together.
+    """
+    order = F.struct(F.col("date").alias("date"), pick_order(first_vintage).alias("pick"))
+    return rows.groupBy(*keys, "series_id", month_start("date").alias("month")).agg(
+        F.max(F.struct(order.alias("order"), F.col("value").alias("value"))).alias("last")
+    )
+
+
+def merge_monthly_states(a: DataFrame, b: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """The monthly state of the rows of both inputs."""
+    return (
+        a.unionByName(b)
+        .groupBy(*keys, "series_id", "month")
+        .agg(F.max("last").alias("last"))
+    )
+
+
+def monthly_from_state(
+    state: DataFrame, keys: Sequence[str] = KEYS, with_date: bool = False
+) -> DataFrame:
+    """Monthly last values (and optionally the day they came from) of a monthly state."""
+    extra = [F.col("last.order.date").alias("last_date")] if with_date else []
+    return state.select(
+        *keys, "month", "series_id", F.col("last.value").alias("month_value"), *extra
+    )
+
+
 def monthly_last(
     rows: DataFrame,
     keys: Sequence[str] = KEYS,
@@ -54,14 +87,7 @@ def monthly_last(
     the day of the row kept, which lets a later per-panel start date filter
     months after the aggregation instead of raw rows before it.
     """
-    order = F.struct(F.col("date").alias("date"), pick_order(first_vintage).alias("pick"))
-    last = rows.groupBy(*keys, "series_id", month_start("date").alias("month")).agg(
-        F.max(F.struct(order.alias("order"), F.col("value").alias("value"))).alias("last")
-    )
-    extra = [F.col("last.order.date").alias("last_date")] if with_date else []
-    return last.select(
-        *keys, "month", "series_id", F.col("last.value").alias("month_value"), *extra
-    )
+    return monthly_from_state(monthly_last_state(rows, keys, first_vintage), keys, with_date)
 
 
 def latest_date(rows: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:

@@ -268,32 +268,42 @@ def refresh_kpis(
 ) -> DataFrame:
     """Refresh the published kpis after new observations arrived.
 
-    Rows loaded after the stored mark are new; panels with new rows are
-    recomputed from all their rows, the others keep their published kpis. The
-    mark (greatest ``loaded_at`` processed) is stored only after the kpis are
-    published, so a run stopped midway is simply repeated from the old mark.
+    The state folder keeps the monthly state of all rows processed so far
+    (per panel, series and month: the greatest (date, vintage, load) pick and
+    its value) and the mark, the greatest ``loaded_at`` processed. A refresh
+    reads only rows loaded after the mark (a predicate that reaches the scan),
+    merges their monthly state into the stored one, and recomputes the kpis of
+    the panels whose selected rows changed; the other panels keep theirs. The
+    result equals a full recompute. The mark is stored last, so a run stopped
+    midway is repeated from the old mark, and merging the same rows twice
+    changes nothing (the merge is a maximum).
     """
     mark = _read_mark(spark, state_dir)
-    previous = datasets.latest(spark, state_dir, "kpis")
+    stored_state = datasets.latest(spark, state_dir, "monthly_state")
+    stored_kpis = datasets.latest(spark, state_dir, "kpis")
+    incremental = mark is not None and stored_state is not None and stored_kpis is not None
     loaded_us = F.unix_micros("loaded_at")
-    new_rows = observations
-    if mark is not None and previous is not None:
-        new_rows = observations.where(loaded_us > F.lit(mark))
-    touched = new_rows.select("entity").distinct()
+    new_rows = observations.where(loaded_us > F.lit(mark)) if incremental else observations
     high = new_rows.agg(F.max(loaded_us).alias("m")).first()["m"]
-    if high is None and previous is not None:
+    if high is None and incremental:
         return datasets.read(spark, state_dir, "kpis")
-    affected = observations.join(touched, "entity", "left_semi")
-    fresh = reports.kpi_snapshot(
-        metrics_from_monthly(
-            calendar.monthly_last(
-                views.selected_raw(affected, catalog, params.series, params.start_date)
-            ),
-            params,
+    raw = views.selected_raw(new_rows, catalog, params.series, params.start_date)
+    partial = calendar.monthly_last_state(raw, params.keys)
+    if incremental:
+        state = calendar.merge_monthly_states(
+            datasets.read(spark, state_dir, "monthly_state"), partial, params.keys
         )
+    else:
+        state = partial
+    datasets.publish(state, state_dir, "monthly_state")
+    state = datasets.read(spark, state_dir, "monthly_state")
+    touched = partial.select(*params.keys).distinct()
+    changed = state.join(touched, list(params.keys), "left_semi")
+    fresh = reports.kpi_snapshot(
+        metrics_from_monthly(calendar.monthly_from_state(changed, params.keys), params)
     )
-    if previous is not None and mark is not None:
-        kept = datasets.read(spark, state_dir, "kpis").join(touched, "entity", "left_anti")
+    if incremental:
+        kept = datasets.read(spark, state_dir, "kpis").join(touched, list(params.keys), "left_anti")
         fresh = kept.unionByName(fresh)
     datasets.publish(fresh, state_dir, "kpis")
     if high is not None:

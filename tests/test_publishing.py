@@ -123,3 +123,27 @@ def test_single_panel_report_writes_its_datasets(spark, sf001):
     all_kpis = monitor.kpi_snapshot(spark, sf001).where(F.col("entity") == first).drop("entity")
     assert_same_rows(rows_of_spark(kpis), rows_of_spark(all_kpis))
     assert datasets.read(spark, out, "kpi_summary").count() == 1
+
+
+def test_refresh_stopped_midway_then_rerun(spark, sf001, monkeypatch):
+    obs = tables.observations(spark, sf001)
+    catalog = tables.series_catalog(spark, sf001)
+    state = run_folder(spark, "refresh-stop")
+    cut = obs.select(F.percentile_approx("loaded_at", 0.5)).first()[0]
+    report.refresh_kpis(spark, obs.where(F.col("loaded_at") <= F.lit(cut)), catalog, state)
+
+    real_publish = datasets.publish
+
+    def failing_publish(df, out_dir, name, *args, **kwargs):
+        if name == "kpis":
+            raise RuntimeError("stopped before the kpis were published")
+        return real_publish(df, out_dir, name, *args, **kwargs)
+
+    monkeypatch.setattr(report.datasets, "publish", failing_publish)
+    try:
+        report.refresh_kpis(spark, obs, catalog, state)
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(report.datasets, "publish", real_publish)
+    rerun = report.refresh_kpis(spark, obs, catalog, state)
+    assert_same_rows(rows_of_spark(rerun), rows_of_spark(monitor.kpi_snapshot(spark, sf001)))
