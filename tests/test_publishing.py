@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -110,6 +111,10 @@ def test_archive_round_trip_drops_only_exact_copies(spark, sf001):
     obs = tables.observations(spark, sf001)
     assert archive.count() == obs.distinct().count()
     assert archive.where(F.col("year") != F.year("date")).count() == 0
+    version = datasets.latest(spark, out, "observations_archive").path
+    series_folders = [n for n in os.listdir(version) if n.startswith("series_id=")]
+    assert series_folders
+    assert any(n.startswith("year=") for n in os.listdir(os.path.join(version, series_folders[0])))
 
 
 def test_single_panel_report_writes_its_datasets(spark, sf001):
