@@ -38,8 +38,15 @@ def parquet_sink(
     out_dir: str | None = None,
     queries: dict[str, Callable[[SparkSession, str], DataFrame]] | None = None,
 ) -> DataFrame:
-    """Write the result of query ``name`` as a dataset; one row (dataset, rows)."""
-    queries = queries or {"fisher_gap": monitor.fisher_gap, "kpis": monitor.kpi_snapshot}
+    """Write the result of query ``name`` as a dataset; one row (dataset, rows).
+
+    Datasets are written unordered (readers sort, as the dashboard does), so
+    no global sort runs before the write.
+    """
+    queries = queries or {
+        "fisher_gap": lambda s, d: monitor.reports.fisher_gap(monitor.metrics(s, d)),
+        "kpis": monitor.kpi_snapshot,
+    }
     out_dir = out_dir or run_folder(spark, "datasets")
     published = datasets.publish(queries[name](spark, tables_dir), out_dir, name)
     return datasets.counts_frame(spark, [published])
