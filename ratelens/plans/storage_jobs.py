@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ratelens.functions.columns import utc_date, utc_midnight
 from ratelens.operators import views
 from ratelens.plans import monitor
-from ratelens.session import run_folder
+from ratelens.session import checkpoint_root, run_folder
 from ratelens.sinks import datasets
 from ratelens.sources import feeds, tables
 
@@ -108,34 +108,33 @@ def staged_table_example(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row counts of each intermediate and published result, in one job."""
+    """Row counts of each intermediate and published result of the monitor.
+
+    Raw rows are aggregated twice (the selected current-view rows, and the
+    monthly values); the monthly values are checkpointed, and every later
+    result is counted from them, so the raw table is not re-read per count.
+    The spine ends at the month of the latest selected date, which is the
+    latest monthly row.
+    """
     obs, catalog = tables.observations(spark, tables_dir), tables.series_catalog(spark, tables_dir)
-    selected = views.selected_rows(obs, catalog)
-    monthly = monitor.monthly_values(obs, catalog)
-    latest = monitor.calendar.latest_date(views.selected_raw(obs, catalog))
-    spine = monitor.calendar.month_spine(latest)
-    panel = monitor.monthly_panel(monthly)
-    metrics = monitor.metrics_from_monthly(monthly)
+    checkpoint_root(spark)
+    monthly = monitor.monthly_values(obs, catalog).checkpoint(eager=True)
+    latest = monthly.groupBy("entity").agg(F.max("month").alias("max_date"))
+    metrics = monitor.metrics_from_monthly(monthly).checkpoint(eager=True)
     reports = monitor.reports
     results = {
-        "selected": selected,
+        "selected": views.selected_rows(obs, catalog),
         "monthly_last": monthly,
-        "month_spine": spine,
-        "monthly_panel": panel,
+        "month_spine": monitor.calendar.month_spine(latest),
+        "monthly_panel": monitor.monthly_panel(monthly),
         "metrics": metrics,
         "fisher_gap": reports.fisher_gap(metrics),
         "deposit_vs_loan": reports.deposit_vs_loan(metrics),
         "trend": reports.rate_trend(metrics),
         "kpis": reports.kpi_snapshot(metrics),
     }
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("result"), "rows")
-        for name, df in results.items()
-    ]
-    counts = parts[0]
-    for part in parts[1:]:
-        counts = counts.unionByName(part)
-    return counts
+    counts = [(name, df.count()) for name, df in results.items()]
+    return spark.createDataFrame(counts, "result string, rows bigint")
 
 
 # --- catalog tables, upsert, archive --------------------------------------------------
