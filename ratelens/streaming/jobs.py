@@ -7,10 +7,11 @@ watermark: late rows and revisions must still change their month, so state is
 kept for every key (its size is the size of the result itself: one row per
 panel, series and month, or per day and channel).
 
-Each ``run_*`` function drives a stream until the input available at start is
-consumed (``availableNow``) and returns the output read back, which is how a
-scheduled job or a test consumes it; ``start_*`` functions return the running
-query for continuous use.
+Each job has three entry points: ``start_*`` starts the stream and returns the
+running query (a processing-time trigger by default, for continuous use),
+``current_*`` reads what has been committed so far, and ``run_*`` consumes the
+input available at start (``availableNow``) and returns the output read back,
+which is how a scheduled job or a test uses it.
 """
 
 from __future__ import annotations
@@ -58,10 +59,16 @@ def feed_stream(
     return _file_stream(spark, tables.FEED_BATCHES_SCHEMA, folder, pattern, files_per_trigger)
 
 
+# Trigger interval of a stream left running.
+INTERVAL = "1 minute"
+
+
 def _run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=INTERVAL)
     return writer.start()
 
 
@@ -82,18 +89,29 @@ def late_rows(stream: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
-def run_late_rows(
-    spark: SparkSession, source: DataFrame, out_dir: str, days: int = 30, available_now: bool = True
-) -> DataFrame:
-    """Flag late rows into a Parquet file sink (exactly-once) and read them back."""
+def start_late_rows(
+    source: DataFrame, out_dir: str, days: int = 30, available_now: bool = False
+) -> StreamingQuery:
+    """Flag late rows into a Parquet file sink (exactly-once); returns the running query."""
     flagged = late_rows(source, days)
-    query = _run(
+    return _run(
         flagged.writeStream.format("parquet").option("path", f"{out_dir}/late_rows"),
         f"{out_dir}/_checkpoint",
         available_now,
     )
-    query.awaitTermination()
-    return spark.read.schema(flagged.schema).parquet(f"{out_dir}/late_rows")
+
+
+def current_late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The late rows committed so far (the file sink's log lists committed files only)."""
+    return spark.read.parquet(f"{out_dir}/late_rows")
+
+
+def run_late_rows(
+    spark: SparkSession, source: DataFrame, out_dir: str, days: int = 30
+) -> DataFrame:
+    """Consume the input available now, then read the flagged rows back."""
+    start_late_rows(source, out_dir, days, available_now=True).awaitTermination()
+    return current_late_rows(spark, out_dir)
 
 
 # --- keyed aggregations in update mode -----------------------------------------------
@@ -136,15 +154,24 @@ def arrival_counts(stream: DataFrame) -> DataFrame:
     ).select(utc_date("w.start").alias("day"), "source", "rows", "null_values")
 
 
-def run_arrival_counts(
-    spark: SparkSession, source: DataFrame, out_dir: str, available_now: bool = True
-) -> DataFrame:
+def start_arrival_counts(
+    spark: SparkSession, source: DataFrame, out_dir: str, available_now: bool = False
+) -> StreamingQuery:
     log = BatchLog(spark, f"{out_dir}/arrival_counts")
-    counts = arrival_counts(source)
-    _keyed_stream(
-        spark, counts, log, ("day", "source"), f"{out_dir}/_checkpoint", available_now
-    ).awaitTermination()
-    return log.read_latest(("day", "source"), counts.schema)
+    return _keyed_stream(
+        spark, arrival_counts(source), log, ("day", "source"), f"{out_dir}/_checkpoint",
+        available_now,
+    )
+
+
+def current_arrival_counts(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    return BatchLog(spark, f"{out_dir}/arrival_counts").read_latest(("day", "source"))
+
+
+def run_arrival_counts(spark: SparkSession, source: DataFrame, out_dir: str) -> DataFrame:
+    """Consume the input available now, then read the counts back."""
+    start_arrival_counts(spark, source, out_dir, available_now=True).awaitTermination()
+    return current_arrival_counts(spark, out_dir)
 
 
 def monthly_last_stream(
@@ -155,28 +182,43 @@ def monthly_last_stream(
     return calendar.monthly_last(raw, params.keys)
 
 
-def run_monthly_last(
+def start_monthly_last(
     spark: SparkSession,
     source: DataFrame,
     catalog: DataFrame,
     out_dir: str,
-    available_now: bool = True,
-) -> DataFrame:
+    available_now: bool = False,
+) -> StreamingQuery:
     log = BatchLog(spark, f"{out_dir}/monthly_last")
-    monthly = monthly_last_stream(source, catalog)
-    _keyed_stream(
-        spark, monthly, log, MONTHLY_KEYS, f"{out_dir}/_checkpoint", available_now
-    ).awaitTermination()
-    return log.read_latest(MONTHLY_KEYS, monthly.schema)
+    return _keyed_stream(
+        spark,
+        monthly_last_stream(source, catalog),
+        log,
+        MONTHLY_KEYS,
+        f"{out_dir}/_checkpoint",
+        available_now,
+    )
 
 
-def run_kpi_snapshot(
+def current_monthly_last(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    return BatchLog(spark, f"{out_dir}/monthly_last").read_latest(MONTHLY_KEYS)
+
+
+def run_monthly_last(
+    spark: SparkSession, source: DataFrame, catalog: DataFrame, out_dir: str
+) -> DataFrame:
+    """Consume the input available now, then read the monthly values back."""
+    start_monthly_last(spark, source, catalog, out_dir, available_now=True).awaitTermination()
+    return current_monthly_last(spark, out_dir)
+
+
+def start_kpi_snapshot(
     spark: SparkSession,
     source: DataFrame,
     catalog: DataFrame,
     out_dir: str,
-    available_now: bool = True,
-) -> DataFrame:
+    available_now: bool = False,
+) -> StreamingQuery:
     """Keep each panel's kpis current as observations stream in.
 
     Monthly last values are maintained by the stream's state; after each batch
@@ -205,25 +247,40 @@ def run_kpi_snapshot(
         if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
             kpi_log.compact(("entity",), batch_id)
 
-    _keyed_stream(
+    return _keyed_stream(
         spark, monthly, monthly_log, MONTHLY_KEYS, f"{out_dir}/_checkpoint", available_now, recompute
-    ).awaitTermination()
-    current = kpi_log.read_latest(("entity",))
+    )
+
+
+def current_kpis(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The kpis committed so far (tombstoned panels left out)."""
+    current = BatchLog(spark, f"{out_dir}/kpis").read_latest(("entity",))
     if current is None:
-        return reports.kpi_snapshot(metrics_from_monthly(monthly_log.read_latest(MONTHLY_KEYS)))
+        return None
     return current.where(F.col("present")).drop("present")
 
 
+def run_kpi_snapshot(
+    spark: SparkSession, source: DataFrame, catalog: DataFrame, out_dir: str
+) -> DataFrame:
+    """Consume the input available now, then read the kpis back."""
+    start_kpi_snapshot(spark, source, catalog, out_dir, available_now=True).awaitTermination()
+    current = current_kpis(spark, out_dir)
+    if current is None:
+        monthly = BatchLog(spark, f"{out_dir}/monthly_last").read_latest(MONTHLY_KEYS)
+        return reports.kpi_snapshot(metrics_from_monthly(monthly))
+    return current
+
+
 # --- feed ingest ----------------------------------------------------------------------
 
 
-def run_feed_ingest(
-    spark: SparkSession, source: DataFrame, out_dir: str, available_now: bool = True
-) -> tuple[DataFrame, DataFrame]:
+def start_feed_ingest(
+    spark: SparkSession, source: DataFrame, out_dir: str, available_now: bool = False
+) -> StreamingQuery:
     """Parse deliveries as they arrive; valid rows and rejects are committed per batch."""
     valid_log = BatchLog(spark, f"{out_dir}/feed_rows")
     reject_log = BatchLog(spark, f"{out_dir}/feed_quarantine")
-    stream = source
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         # One parse per micro-batch serves both outputs.
@@ -232,13 +289,24 @@ def run_feed_ingest(
         valid_log.write(feeds.valid_rows(judged), batch_id)
         judged.unpersist()
 
-    writer = stream.writeStream.foreachBatch(commit)
-    _run(writer, f"{out_dir}/_checkpoint", available_now).awaitTermination()
-    valid = valid_log.read_all()
-    rejects = reject_log.read_all()
+    return _run(source.writeStream.foreachBatch(commit), f"{out_dir}/_checkpoint", available_now)
+
+
+def current_feed_outputs(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(valid rows, rejects) committed so far."""
+    valid = BatchLog(spark, f"{out_dir}/feed_rows").read_all()
+    rejects = BatchLog(spark, f"{out_dir}/feed_quarantine").read_all()
     return valid.drop("_batch"), rejects.drop("_batch")
 
 
+def run_feed_ingest(
+    spark: SparkSession, source: DataFrame, out_dir: str
+) -> tuple[DataFrame, DataFrame]:
+    """Consume the deliveries available now, then read both outputs back."""
+    start_feed_ingest(spark, source, out_dir, available_now=True).awaitTermination()
+    return current_feed_outputs(spark, out_dir)
+
+
 # --- queries over a folder of tables ---------------------------------------------------
 
 

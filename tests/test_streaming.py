@@ -113,3 +113,15 @@ def test_kpi_stream_survives_restart(spark, sf001):
     final = run()
     want = monitor.kpi_snapshot(spark, sf001)
     assert_same_rows(rows_of_spark(final.select(*want.columns)), rows_of_spark(want))
+
+
+def test_a_started_stream_keeps_running_until_stopped(spark, sf001):
+    out = run_folder(spark, "late-running")
+    query = streaming.start_late_rows(streaming.observation_stream(spark, sf001, "observations.parquet"), out)
+    try:
+        assert query.isActive
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    running = streaming.current_late_rows(spark, out)
+    assert_same_rows(rows_of_spark(running), rows_of_spark(streaming.streaming_late_rows(spark, sf001)))
