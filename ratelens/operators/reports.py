@@ -3,7 +3,8 @@
 ``fisher_gap``, ``deposit_vs_loan``, ``trend`` and ``kpis`` are small per panel
 (one row per month, product or panel). Metrics arrive partitioned by panel,
 and every step here is a window or an aggregate keyed by panel, so none of
-them shuffles again; joins are on the panel key only.
+them shuffles again. The kpis and product rows come from one aggregate per
+panel (:func:`latest_by_panel`), not from joins.
 """
 
 from __future__ import annotations
