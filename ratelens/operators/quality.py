@@ -74,11 +74,17 @@ def observation_quality_report(observations: DataFrame, catalog: DataFrame) -> D
         "bad_index_levels": (F.col("series_id") == "CPIAUCSL") & (F.col("value") <= 0),
     }
     dated_catalog_row = F.col("is_catalog") & F.col("date").isNotNull()
-    per_key = coded.groupBy("entity", "series_id", "date").agg(
-        F.sum(n).alias("rows"),
-        F.sum(n - 1).alias("exact_copies"),
-        *[F.sum(F.when(c, n)).alias(name) for name, c in conditions.items()],
-        F.count_distinct(F.when(dated_catalog_row, F.col("realtime_start"))).alias("vintages"),
+    sums = [F.sum(n).alias("rows"), F.sum(n - 1).alias("exact_copies")] + [
+        F.sum(F.when(c, n)).alias(name) for name, c in conditions.items()
+    ]
+    # Vintages are counted as groups, one level at a time, so no row is expanded.
+    per_vintage = coded.groupBy("entity", "series_id", "date", "realtime_start").agg(
+        *sums, F.max(dated_catalog_row).alias("dated_catalog")
+    )
+    counted = ["rows", "exact_copies", *conditions]
+    per_key = per_vintage.groupBy("entity", "series_id", "date").agg(
+        *[F.sum(c).alias(c) for c in counted],
+        F.count(F.when(F.col("dated_catalog"), 1)).alias("vintages"),
     )
     totals = per_key.groupBy("entity").agg(
         F.sum("rows").cast("bigint").alias("rows"),
