@@ -57,3 +57,12 @@ def test_inputs_large_enough_to_split_are_not_respread(spark, sf001):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert "RoundRobinPartitioning" not in large
+
+
+def test_feed_and_quality_plans_stay_in_the_jvm(spark, sf001):
+    from ratelens.plans import analyses
+
+    for df in (analyses.feed_ingest(spark, sf001), analyses.observation_quality_report(spark, sf001)):
+        plan = _plan(df)
+        for marker in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
+            assert marker not in plan
