@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import os
 import re
 
 import pytest
 
+from conftest import data_root
+
 from ratelens.sources import feeds, tables
 
 DECIMAL = re.compile(r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?")
@@ -125,9 +128,15 @@ def _norm(value):
     return "NaN" if isinstance(value, float) and math.isnan(value) else value
 
 
-@pytest.mark.parametrize("source", ["crafted", "tables"])
-def test_ingest_and_quarantine_match_the_rules(spark, sf001, source):
-    batches = _crafted_batches(spark) if source == "crafted" else tables.feed_batches(spark, sf001)
+@pytest.mark.parametrize("source", ["crafted", "sf0.01", "odd"])
+def test_ingest_and_quarantine_match_the_rules(spark, source):
+    if source == "crafted":
+        batches = _crafted_batches(spark)
+    else:
+        folder = os.path.join(data_root(), source)
+        if not os.path.isdir(folder):
+            pytest.skip(f"no {source} tables")
+        batches = tables.feed_batches(spark, folder)
     expected_valid, expected_rejects = _expected(batches.collect())
     got_valid = [
         (r.batch_id, r.position, r.date, r.series_id, _norm(r.value))
