@@ -26,11 +26,22 @@ def _arrivals(spark, sf):
     return streaming.arrival_counts(obs)
 
 
+def _merge(spark, sf):
+    from ratelens.operators import views
+    from ratelens.plans import storage_jobs
+
+    obs, catalog = tables.observations(spark, sf), tables.series_catalog(spark, sf)
+    feed = storage_jobs.feed_rows_for_catalog(tables.feed_batches(spark, sf), catalog)
+    current = views.current_view(obs, catalog, vintages=False)
+    return storage_jobs.merge_newest(storage_jobs.upsert_candidates(current, feed))
+
+
 @pytest.mark.parametrize(
     "query",
     [
         _stream_late,
         _arrivals,
+        _merge,
         analyses.arrival_lag_quantiles,
         monitor.kpi_snapshot,
     ],
