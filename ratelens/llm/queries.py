@@ -10,7 +10,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelens.llm import language_ppm, license_notices, piece_tokenizer, secret_tagger
+from ratelens.llm import (
+    language_ppm,
+    license_notices,
+    near_duplicates,
+    piece_tokenizer,
+    quality_rules,
+    secret_tagger,
+)
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -64,3 +71,13 @@ def language_identification(spark: SparkSession, tables_dir: str) -> DataFrame:
     trees = language_ppm.fit(documents.where(key_share(4) != 2))
     predicted = language_ppm.predict(documents, trees)
     return predicted.select("doc_id", (key_share(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word, line and repetition counts per document, and whether it reads like prose of its language."""
+    return quality_rules.judge(read(spark, tables_dir, "documents"))
+
+
+def near_duplicates_by_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near_duplicates.near_duplicate_groups(read(spark, tables_dir, "documents"))
