@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from ratelens.llm import (
     language_ppm,
+    latent_decontamination,
     license_notices,
+    main_text,
+    maxent_lm,
     near_duplicates,
     piece_tokenizer,
     quality_rules,
@@ -81,3 +84,22 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates_by_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return near_duplicates.near_duplicate_groups(read(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that occur in documents."""
+    found = latent_decontamination.find_leaks(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+    return found.withColumnRenamed("item", "item_id")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read(spark, tables_dir, "pages")
+    row = F.struct("page_id", "url").alias("page")
+    texts = main_text.extract_main_text(pages.select(row, "html"), main_text.fit_weights(pages), key_column="page")
+    return texts.select("page.page_id", "page.url", "text", "n_chars")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document; a tenth of them is held out from training."""
+    return maxent_lm.score_documents(read(spark, tables_dir, "documents"), key_share(10) == 0)
