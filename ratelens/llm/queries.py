@@ -19,6 +19,7 @@ from ratelens.llm import (
     near_duplicates,
     piece_tokenizer,
     quality_rules,
+    repeated_strings,
     secret_tagger,
 )
 
@@ -103,3 +104,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document; a tenth of them is held out from training."""
     return maxent_lm.score_documents(read(spark, tables_dir, "documents"), key_share(10) == 0)
+
+
+def repeated_string_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without long strings that occurred before."""
+    cut = repeated_strings.without_repeats(read(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
