@@ -109,4 +109,5 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_string_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without long strings that occurred before."""
     cut = repeated_strings.without_repeats(read(spark, tables_dir, "documents"))
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256")

@@ -1,26 +1,26 @@
 """Removal of long byte strings that already occurred earlier in the corpus.
 
-Suffixes are put in order by their first LENGTH bytes, so equal strings become
-neighbours, as in a suffix array. Only suffixes that can have an equal are
-ordered: every string of LENGTH bytes owns one anchor, the seed (a shorter string
-within it) with the least hash, which depends on its bytes alone. Strings whose
-seed occurs once in the corpus are unique. Those that share a seed are ordered
-together, in blocks of bounded size whose results are merged.
+Suffixes are ordered by names for their first LENGTH bytes, built by doubling as
+in suffix sorting, so equal strings become neighbours. Only suffixes that can
+have an equal are ordered: every string of LENGTH bytes owns one anchor, the seed
+(a shorter string within it) with the least hash, which depends on its bytes
+alone. Strings whose seed occurs once in the corpus are unique. Those that share
+a seed are ordered together, in blocks of bounded size whose results are merged.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratelens.llm.texts import slices, staged
+from ratelens.llm.texts import discard, slices, staged
 
 #: Bytes of a string that counts as repeated, and of a seed within it.
 LENGTH, SEED = 100, 32
@@ -33,20 +33,29 @@ PLACE_BITS = 21
 BYTE_HASHES = np.random.default_rng(9).integers(0, 2**63, 256, dtype=np.uint64)
 
 
-def seed_hashes(data: np.ndarray) -> np.ndarray:
-    """Hash of the SEED bytes from each place on, built by doubling."""
-    hashes, length, power = BYTE_HASHES[data], 1, 0x9E3779B97F4A7C15
-    while length < SEED:
-        hashes = hashes[:-length] * np.uint64(power) + hashes[length:]
-        power, length = power * power % 2**64, 2 * length
-    return (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+def names_of_strings(data: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit name for the ``size`` bytes from each place on, built by doubling.
+
+    Names of the powers of two in ``size`` are joined from the largest down.
+    """
+    factor = 0x9E3779B97F4A7C15
+    names, length = BYTE_HASHES[data], 1
+    whole, done = None, 0
+    while length <= size:
+        if size & length:
+            part = names[: len(data) - length + 1]
+            whole = part if whole is None else part[: len(part) - done] * np.uint64(pow(factor, done, 2**64)) + whole[length:]
+            done += length
+        names = names[:-length] * np.uint64(pow(factor, length, 2**64)) + names[length:] if len(names) > length else names[:0]
+        length *= 2
+    return (whole ^ (whole >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
 def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Seeds and the ranges of string starts (first, last) that own each of them."""
     found = []
     for begin in range(0, max(0, len(data) - LENGTH + 1), PIECE):
-        hashes = seed_hashes(data[begin : begin + PIECE + LENGTH - 1])
+        hashes = names_of_strings(data[begin : begin + PIECE + LENGTH - 1], SEED)
         places = np.arange(len(hashes), dtype=np.uint64)
         least = (hashes >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS)) | places
         width, target = 1, LENGTH - SEED + 1
@@ -63,8 +72,8 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(np.concatenate(parts) for parts in zip(*found, strict=True))
 
 
-def repeated_seeds(documents: DataFrame) -> DataFrame:
-    """(key, flags) of documents with a seed that occurs more than once; one flag per anchor.
+def repeated_seeds(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All seeds, and (key, flags) of documents with one that occurs more than once; a flag per anchor.
 
     Seeds of a group of documents go to the shard that counts them; one bit for
     each comes back.
@@ -124,31 +133,30 @@ def repeated_seeds(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(packed, pa.binary())], names=["part", "keys", "sizes", "shards"])
 
     own = parts.mapInArrow(shards_only, f"part long, keys array<{kind}>, sizes array<int>, shards binary")
-    return own.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(join, f"key {kind}, flags binary")
+    return parts, own.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(join, f"key {kind}, flags binary")
 
 
 def order_strings(block: pd.DataFrame) -> pd.DataFrame:
     """Put all strings of a block in order; mark where each distinct one occurs first.
 
-    Rows are the distinct surroundings of one seed with their first place. The
-    result has a row for each of them, with a bit per string, or, where the seed
-    has several blocks, a named row per distinct string.
+    Rows are distinct surroundings of seeds with their first place. The result
+    has a row for each of them, with a bit per string. Where the surroundings of a
+    seed are spread over several blocks, it has a named row per distinct string.
     """
-    spans = [np.frombuffer(s, np.uint8) for s in block["span"]]
-    strings = np.concatenate([np.lib.stride_tricks.sliding_window_view(s, LENGTH) for s in spans])
-    sizes = np.array([len(s) - LENGTH + 1 for s in spans])
-    keys = np.repeat(block["key"].to_numpy(), sizes)
-    starts = np.repeat(block["start"].to_numpy() - np.cumsum(sizes) + sizes, sizes) + np.arange(len(strings))
-    by_place = np.lexsort((starts, keys))
-    _, first = np.unique(np.ascontiguousarray(strings[by_place]).view(f"V{LENGTH}").ravel(), return_index=True)
-    first = by_place[first]
-    if block["blocks"].iloc[0] == 1:
-        marks = np.zeros(len(strings), bool)
+    spans = block["span"].tolist()
+    lengths = np.array([len(s) for s in spans])
+    sizes = lengths - LENGTH + 1
+    inside = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    names = names_of_strings(np.frombuffer(b"".join(spans), np.uint8), LENGTH)[inside + np.repeat(np.cumsum(lengths) - lengths, sizes)]
+    keys, starts = np.repeat(block["key"].to_numpy(), sizes), np.repeat(block["start"].to_numpy(), sizes) + inside
+    order = np.lexsort((starts, keys, names))
+    first = order[np.diff(names[order], prepend=~names[order[:1]]) != 0]
+    if not block["spread"].iloc[0]:
+        marks = np.zeros(len(names), bool)
         marks[first] = True
         bits = [np.packbits(m).tobytes() for m in np.split(marks, np.cumsum(sizes)[:-1])]
-        return pd.DataFrame({"name": 0, "key": block["key"], "start": block["start"], "size": sizes, "firsts": bits})
-    names = np.array([xxhash.xxh3_64_intdigest(strings[i].tobytes()) for i in first], np.uint64).view(np.int64)
-    return pd.DataFrame({"name": names, "key": keys[first], "start": starts[first], "size": 1, "firsts": None})
+        return pd.DataFrame({"name": None, "key": block["key"], "start": block["start"], "size": sizes, "firsts": bits})
+    return pd.DataFrame({"name": names.view(np.int64)[first], "key": keys[first], "start": starts[first], "size": 1, "firsts": None})
 
 
 def first_occurrences(spans: DataFrame) -> DataFrame:
@@ -160,26 +168,33 @@ def first_occurrences(spans: DataFrame) -> DataFrame:
     distinct = spans.groupBy("seed", "span").agg(F.min(F.struct("key", "start")).alias("first"))
     distinct = staged(distinct.select("seed", "span", "first.*"), "spans")
     sizes = distinct.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1")
-    counted = distinct.join(sizes.withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int")), "seed", "left")
-    shared = counted.where("blocks is not null").withColumn("block", F.pmod(F.xxhash64("span"), F.col("blocks")))
-    ordered = shared.groupBy("seed", "block").applyInPandas(order_strings, "name long, key long, start long, size int, firsts binary")
+    shards = int((sizes.agg(F.sum("n")).first()[0] or 0) // (10 * BLOCK)) + 1
+    counted = distinct.join(sizes, "seed", "left")
+    shared = counted.where("n is not null").withColumn("spread", F.col("n") > BLOCK)
+    shared = shared.withColumn("block", F.pmod(F.when(F.col("spread"), F.xxhash64("span")).otherwise(F.xxhash64("seed")), F.lit(shards)))
+    ordered = shared.groupBy("spread", "block").applyInPandas(order_strings, "name long, key long, start long, size int, firsts binary")
     ordered = staged(ordered, "ordered")
-    merged = ordered.where("name <> 0").groupBy("name").agg(F.min(F.struct("key", "start", "size", "firsts")).alias("first"))
-    alone = counted.where("blocks is null").select("key", "start", (F.length("span") - LENGTH + 1).alias("size"), F.lit(None).cast("binary").alias("firsts"))
-    return ordered.where("name = 0").drop("name").unionByName(merged.select("first.*")).unionByName(alone)
+    merged = ordered.where("name is not null").groupBy("name").agg(F.min(F.struct("key", "start", "size", "firsts")).alias("first"))
+    alone = counted.where("n is null").select("key", "start", (F.length("span") - LENGTH + 1).alias("size"), F.lit(None).cast("binary").alias("firsts"))
+    return ordered.where("name is null").drop("name").unionByName(merged.select("first.*")).unionByName(alone)
 
 
 def without_repeats(documents: DataFrame, text_column: str = "text", key_column: str = "doc_id") -> DataFrame:
-    """(key, kept, n_bytes, n_removed, n_spans) of every document.
+    """(key, n_bytes, removed, kept_sha256) of every document.
 
-    ``kept`` holds the bytes of the text that are not part of a LENGTH-byte string
-    that also starts earlier: in a document with a smaller key, or before in the
-    same one. Keys are integers. Rows without a key keep their text, and rows that
-    share a key do not count as earlier than each other. Null texts are empty.
+    ``removed`` lists the runs of bytes (start, end) that are part of a
+    LENGTH-byte string that also starts earlier: in a document with a smaller key,
+    or before in the same one. ``kept_sha256`` is the digest of the other bytes.
+    Keys are integers. Rows without a key keep their text, and rows that share a
+    key do not count as earlier than each other. Null texts are empty.
     """
     texts = documents.select(F.col(key_column).cast("long").alias("key"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
-    flags = repeated_seeds(texts.where("key is not null")).groupBy("key").agg(F.first("flags").alias("flags"))
-    marked = staged(texts.join(flags, "key", "left"), "marked")
+    seeds, flags = repeated_seeds(texts.where("key is not null"))
+    marked = staged(texts.join(flags.groupBy("key").agg(F.first("flags").alias("flags")), "key", "left").select(
+        "key", F.octet_length("text").cast("long").alias("n_bytes"), F.when(F.col("flags").isNull(), F.sha2("text", 256)).alias("kept_sha256"),
+        F.when(F.col("flags").isNotNull(), F.col("text")).alias("text"), "flags",
+    ), "marked")
+    discard(seeds)
 
     def spans_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,28 +202,32 @@ def without_repeats(documents: DataFrame, text_column: str = "text", key_column:
                 rows: list[tuple[int, bytes, int, int]] = []
                 for key, text, packed in zip(*(c.to_pylist() for c in part.columns), strict=True):
                     data = text.encode()
-                    seeds, starts, ends = flagged(data, packed)
-                    rows += [(s, data[a : b + LENGTH], key, a) for s, a, b in zip(seeds.view(np.int64).tolist(), starts.tolist(), ends.tolist(), strict=True)]
+                    found, starts, ends = flagged(data, packed)
+                    rows += [(s, data[a : b + LENGTH], key, a) for s, a, b in zip(found.view(np.int64).tolist(), starts.tolist(), ends.tolist(), strict=True)]
                 columns = zip(*rows, strict=True) if rows else ((), (), (), ())
                 types = (pa.int64(), pa.binary(), pa.int64(), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["seed", "span", "key", "start"])
 
     repeated = marked.where("flags is not null")
-    firsts = first_occurrences(repeated.mapInArrow(spans_of, "seed long, span binary, key long, start long"))
+    firsts = first_occurrences(repeated.select("key", "text", "flags").mapInArrow(spans_of, "seed long, span binary, key long, start long"))
     by_document = firsts.groupBy("key").agg(F.collect_list(F.struct("start", "size", "firsts")).alias("firsts"))
 
+    runs = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                rows = [cut_text(t.encode(), f, s) for _, t, f, s in zip(*(c.to_pylist() for c in part.columns), strict=True)]
-                types = (pa.binary(), pa.int64(), pa.int64(), pa.int64())
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=["key", "kept", "n_bytes", "n_removed", "n_spans"])
+                texts, packed, firsts = (part.column(i).to_pylist() for i in (2, 3, 4))
+                rows = [cut_text(t.encode(), p, f) for t, p, f in zip(texts, packed, firsts, strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:2], pa.array([r for r, _ in rows], runs), pa.array([d for _, d in rows], pa.string())],
+                    names=["key", "n_bytes", "removed", "kept_sha256"],
+                )
 
-    schema = "key long, kept binary, n_bytes long, n_removed long, n_spans long"
-    untouched = marked.where("flags is null").select("key", "text", "flags", F.lit(None).cast("array<struct<start:long,size:int,firsts:binary>>").alias("firsts"))
-    touched = repeated.join(by_document, "key", "left").select("key", "text", "flags", "firsts")
-    return untouched.mapInArrow(cut, schema).unionByName(touched.mapInArrow(cut, schema)).withColumnRenamed("key", key_column)
+    schema = "key long, n_bytes long, removed array<struct<start:long,end:long>>, kept_sha256 string"
+    touched = repeated.join(by_document, "key", "left").select("key", "n_bytes", "text", "flags", "firsts").mapInArrow(cut, schema)
+    untouched = marked.where("flags is null").select("key", "n_bytes", F.array().cast("array<struct<start:long,end:long>>").alias("removed"), "kept_sha256")
+    return untouched.unionByName(touched).withColumnRenamed("key", key_column)
 
 
 def flagged(data: bytes, packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -218,23 +237,21 @@ def flagged(data: bytes, packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndar
     return tuple(part[: len(flags)][flags] for part in found)
 
 
-def cut_text(data: bytes, packed: bytes | None, firsts: list[dict] | None) -> tuple[bytes, int, int, int]:
-    """A text without its repeated strings, its size, and the number of bytes and runs removed."""
-    if packed is None:
-        return data, len(data), 0, 0
+def cut_text(data: bytes, packed: bytes, firsts: list[dict] | None) -> tuple[list[dict[str, int]], str]:
+    """The runs of a text that repeat earlier ones, and the digest of the rest."""
     edges = np.zeros(len(data) + 1, np.int64)
     _, starts, ends = flagged(data, packed)
-    candidates = np.zeros(len(data) + 1, np.int64)
-    np.add.at(candidates, starts, 1)
-    np.add.at(candidates, ends + 1, -1)
-    repeated = np.cumsum(candidates)[:-1] > 0
+    np.add.at(edges, starts, 1)
+    np.add.at(edges, ends + 1, -1)
+    repeated = np.cumsum(edges)[:-1] > 0
     for first in firsts or []:
         own = repeated[first["start"] : first["start"] + first["size"]]
         own &= False if first["firsts"] is None else np.unpackbits(np.frombuffer(first["firsts"], np.uint8), count=len(own)) == 0
     places = np.flatnonzero(repeated)
+    edges[:] = 0
     np.add.at(edges, places, 1)
     np.add.at(edges, places + LENGTH, -1)
     gone = np.cumsum(edges)[:-1] > 0
-    runs = np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1)
-    return np.frombuffer(data, np.uint8)[~gone].tobytes(), len(data), int(gone.sum()), int(runs)
-
+    turns = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0))
+    kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
+    return [{"start": int(a), "end": int(b)} for a, b in turns.reshape(-1, 2)], hashlib.sha256(kept).hexdigest()

@@ -79,5 +79,13 @@ def staged(frame: DataFrame, label: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = f"{run_folder(spark, label)}/{label}.parquet"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
+    result = spark.read.schema(frame.schema).parquet(path)
+    result.staged_path = path
+    return result
+
+
+def discard(frame: DataFrame) -> None:
+    """Delete the files of a table that ``staged`` wrote, once nothing reads it any more."""
+    path = frame.sparkSession._jvm.org.apache.hadoop.fs.Path(frame.staged_path)
+    path.getFileSystem(frame.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
