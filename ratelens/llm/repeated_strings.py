@@ -94,7 +94,8 @@ def repeated_seeds(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     parts = staged(documents.mapInArrow(collect, f"part long, keys array<{kind}>, sizes array<int>, seeds binary"), "seeds")
     total = parts.agg(F.sum(F.length("seeds") / 8)).first()[0] or 0
     bits = int(total // SHARD_SEEDS).bit_length()
-    shard_of = lambda seeds: (seeds >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64)
+    # Seeds are the least hashes around, so their own high bits are mostly zero; mixed ones are even.
+    shard_of = lambda seeds: (seeds * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
