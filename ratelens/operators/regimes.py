@@ -1,9 +1,8 @@
 """Grouping panels into real-rate regimes with k-means.
 
-Each panel is described by the shape of its real-rate history: the mean real
-10-year rate of every calendar year in a fixed span (a year without data takes
-the panel's overall mean). Spark ML's distributed k-means groups these
-vectors; regimes are then numbered from the lowest to the highest average
+Each panel is described by the shape of its real-rate history: level, spread,
+range, slope over time, share of months below zero and latest value of the real
+10-year rate. Spark ML's distributed k-means groups these vectors; regimes are then numbered from the lowest to the highest average
 real rate, so the labels do not depend on the clustering's internal order.
 """
 
@@ -19,34 +18,21 @@ from pyspark.sql import functions as F
 from ratelens.functions.columns import is_real
 from ratelens.operators.views import KEYS
 
-FIRST_YEAR = 2011
-LAST_YEAR = 2026
+SHAPE = ("avg_real_rate", "real_rate_volatility", "lowest", "highest", "slope_per_year", "share_negative", "latest")
 
 
-def regime_features(
-    metrics: DataFrame,
-    first_year: int = FIRST_YEAR,
-    last_year: int = LAST_YEAR,
-    keys: Sequence[str] = KEYS,
-) -> DataFrame:
-    """One row per panel: yearly mean real rates (gaps filled with the overall mean)."""
-    real = metrics.where(is_real("real_rate_10y"))
-    years = list(range(first_year, last_year + 1))
-    yearly = real.groupBy(*keys).agg(
+def regime_features(metrics: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """One row per panel: number of months and the measures named in SHAPE."""
+    rate, years = F.col("real_rate_10y"), F.datediff("date", F.lit("2000-01-01").cast("date")) / 365.25
+    return metrics.where(is_real("real_rate_10y")).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("months"),
-        F.avg("real_rate_10y").alias("avg_real_rate"),
-        F.stddev_samp("real_rate_10y").alias("real_rate_volatility"),
-        *[
-            F.avg(F.when(F.year("date") == y, F.col("real_rate_10y"))).alias(f"y{y}")
-            for y in years
-        ],
-    )
-    return yearly.select(
-        *keys,
-        "months",
-        "avg_real_rate",
-        "real_rate_volatility",
-        *[F.coalesce(F.col(f"y{y}"), F.col("avg_real_rate")).alias(f"y{y}") for y in years],
+        F.avg(rate).alias("avg_real_rate"),
+        F.stddev_samp(rate).alias("real_rate_volatility"),
+        F.min(rate).alias("lowest"),
+        F.max(rate).alias("highest"),
+        F.regr_slope(rate, years).alias("slope_per_year"),
+        F.avg((rate < 0).cast("double")).alias("share_negative"),
+        F.max_by(rate, "date").alias("latest"),
     )
 
 
@@ -54,17 +40,16 @@ def real_rate_regime_clusters(
     metrics: DataFrame, k: int = 3, seed: int = 7, keys: Sequence[str] = KEYS
 ) -> DataFrame:
     """Regime number (1 = lowest average real rate) per panel, with its summary."""
-    features = regime_features(metrics, keys=keys)
-    year_cols = [c for c in features.columns if c.startswith("y") and c[1:].isdigit()]
-    assembled = VectorAssembler(inputCols=year_cols, outputCol="features").transform(features)
-    # k-means needs at least k distinct points; fewer panels get fewer regimes.
-    points = assembled.select("features").distinct().count()
-    clusters = max(1, min(k, points))
-    if clusters < 2:
-        clustered = assembled.withColumn("cluster", F.lit(0))
-    else:
-        model = KMeans(k=clusters, seed=seed, featuresCol="features", predictionCol="cluster")
-        clustered = model.fit(assembled).transform(assembled)
+    features = regime_features(metrics, keys=keys).checkpoint()
+    if features.isEmpty():
+        return features.select(*keys, F.lit(1).alias("regime"), F.col("months").cast("int"), *SHAPE[:2])
+    # One month has no spread and no slope; both count as 0 for the distance only.
+    measures = features.select("*", *[F.coalesce(name, F.lit(0.0)).alias(f"shape_{name}") for name in SHAPE])
+    assembler = VectorAssembler(inputCols=[f"shape_{name}" for name in SHAPE], outputCol="features")
+    assembled = assembler.transform(measures)
+    # With fewer distinct panels than k, the row solver finds fewer regimes by itself.
+    means = KMeans(k=k, seed=seed, solver="row", featuresCol="features", predictionCol="cluster")
+    clustered = means.fit(assembled).transform(assembled)
     centers = clustered.groupBy("cluster").agg(F.avg("avg_real_rate").alias("center_rate"))
     order = Window.orderBy("center_rate", "cluster")
     # k rows at most, so the unpartitioned window is a single tiny task.

@@ -43,12 +43,10 @@ def parquet_sink(
     Datasets are written unordered (readers sort, as the dashboard does), so
     no global sort runs before the write.
     """
-    queries = queries or {
-        "fisher_gap": lambda s, d: monitor.reports.fisher_gap(monitor.metrics(s, d)),
-        "kpis": monitor.kpi_snapshot,
-    }
+    known = {"fisher_gap": lambda s, d: monitor.reports.fisher_gap(monitor.metrics(s, d)), "kpis": monitor.kpi_snapshot}
+    query = (queries or known).get(name) or getattr(monitor, name)
     out_dir = out_dir or run_folder(spark, "datasets")
-    published = datasets.publish(queries[name](spark, tables_dir), out_dir, name)
+    published = datasets.publish(query(spark, tables_dir), out_dir, name)
     return datasets.counts_frame(spark, [published])
 
 
@@ -86,7 +84,7 @@ def query_to_table_example(spark: SparkSession, tables_dir: str) -> DataFrame:
         "AND date >= :start_date"
     )
     return query_to_table(
-        spark, sql, f"fred_raw_{uuid.uuid4().hex[:8]}", {"start_date": monitor.DEFAULTS.start_date}
+        spark, sql, f"selected_observations_{uuid.uuid4().hex[:8]}", {"start_date": monitor.DEFAULTS.start_date}
     )
 
 
@@ -314,5 +312,7 @@ def observation_archive_write(spark: SparkSession, tables_dir: str, out_dir: str
     out_dir = out_dir or run_folder(spark, "archive")
     datasets.publish(rows, out_dir, "observations_archive", partition_by=["series_id", "year"])
     archive = datasets.read(spark, out_dir, "observations_archive")
-    return archive.select(*tables.OBSERVATIONS_SCHEMA.fieldNames(), "year")
+    # An empty code names no folder, so it reads back as NULL; codes are never NULL.
+    coded = archive.withColumn("series_id", F.coalesce("series_id", F.lit("")))
+    return coded.select(*tables.OBSERVATIONS_SCHEMA.fieldNames(), "year")
 

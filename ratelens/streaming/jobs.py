@@ -310,8 +310,21 @@ def run_feed_ingest(
 # --- queries over a folder of tables ---------------------------------------------------
 
 
+# Files of a table that a micro-batch takes at most.
+FILES_PER_TRIGGER = 200
+
+
+def _dataset(tables_dir: str, name: str) -> str:
+    """A path that a file stream takes for one file as well as for a folder of them.
+
+    Streams accept a single file only through a glob; this one matches exactly
+    the table's own name.
+    """
+    return f"{tables_dir}/{name}.parque[t]"
+
+
 def _observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return observation_stream(spark, tables_dir, "observations.parquet")
+    return observation_stream(spark, _dataset(tables_dir, "observations"), files_per_trigger=FILES_PER_TRIGGER)
 
 
 def streaming_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -344,6 +357,6 @@ def streaming_kpi_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid, _ = run_feed_ingest(
-        spark, feed_stream(spark, tables_dir, "feed_batches.parquet"), run_folder(spark, "feed-stream")
+        spark, feed_stream(spark, _dataset(tables_dir, "feed_batches"), files_per_trigger=FILES_PER_TRIGGER), run_folder(spark, "feed-stream")
     )
     return valid

@@ -181,3 +181,17 @@ def test_published_feed_outputs_read_back(spark, sf001):
     assert valid.count() == feeds.feed_ingest(batches).count()
     assert rejects.count() == feeds.feed_quarantine(batches).count()
     assert valid.dtypes == feeds.feed_ingest(batches).dtypes
+
+
+def test_text_after_the_array_and_repeated_keys(spark):
+    """Made-up payloads: only one whole JSON array counts; a repeated key keeps its last value."""
+    from ratelens.sources.feeds import parsed_payload
+
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    cases = {
+        '[{"value": 1}]': True, ' [1, 2] ': True, "[]": True, '[{"value": 1, "value": 2}]': True,
+        "[1] text": False, "[1][2]": False, "[1]]": False, "[1],[2]": False, "": False, "1": False, "[1": False,
+    }
+    rows = spark.createDataFrame([(k,) for k in cases], "payload string")
+    found = {r.payload: r.ok for r in rows.select("payload", parsed_payload(rows.payload).isNotNull().alias("ok")).collect()}
+    assert found == cases

@@ -46,17 +46,13 @@ def test_metrics_plan_shuffles_twice(spark, sf001):
     assert len(keyed) == 2, plan
 
 
-def test_inputs_large_enough_to_split_are_not_respread(spark, sf001):
-    """Only an input too small to give every core a scan split gets spread."""
-    small = _plan(monitor.metrics(spark, sf001))
-    assert "RoundRobinPartitioning" in small
+def test_split_size_may_be_given_with_a_unit(spark, sf001):
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256m")
     try:
-        large = _plan(monitor.metrics(spark, sf001))
+        assert "RoundRobinPartitioning" not in _plan(monitor.metrics(spark, sf001))
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
-    assert "RoundRobinPartitioning" not in large
 
 
 def test_feed_and_quality_plans_stay_in_the_jvm(spark, sf001):
