@@ -156,14 +156,21 @@ def close_passages(index: Index, words: list[bytes]) -> Iterator[tuple[int, int]
     ends = np.minimum(starts + PASSAGE, len(words))
     # Terms outside the benchmark are orthogonal to it, so the cosine cannot exceed the root of this share.
     near = known[ends] - known[starts] >= LEAST_COSINE**2 * (every[ends] - every[starts])
-    starts = starts[near]
-    padded = np.concatenate([ids, np.full(PASSAGE, len(index.terms))])
-    for some in np.array_split(starts, len(starts) // 1000 + 1):
-        windows = sum(index.projection[padded[some + i]] for i in range(PASSAGE))
+    near = np.flatnonzero(near)
+    steps = PASSAGE // STEP
+    # Windows overlap, so each step's words are added up once, for the windows that need them.
+    rows = np.unique(near[:, None] + np.arange(steps))
+    padded = np.full((len(starts) + steps) * STEP, len(index.terms))
+    padded[: len(ids)] = ids[: len(padded)]
+    parts = padded.reshape(-1, STEP)[rows]
+    sums = np.concatenate([index.projection[part].sum(1) for part in np.array_split(parts, len(parts) // 1000 + 1)])
+    for some in np.array_split(near, len(near) // 1000 + 1):
+        first = np.searchsorted(rows, some)
+        windows = sum(sums[first + i] for i in range(steps))
         cosines = windows @ index.passages.T / np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9)
         for window, passage in zip(*np.nonzero(cosines >= LEAST_COSINE), strict=True):
             item, offset = index.places[passage]
-            yield item, int(some[window]) - offset
+            yield item, int(starts[some[window]]) - offset
 
 
 def common_subsequence(item: list[bytes], words: list[bytes]) -> int:
