@@ -3,9 +3,9 @@
 Each tree of the forest orders the documents by its own part of the signature.
 Documents next to each other with a common prefix of DEPTH values are candidates;
 TREES orders make it all but certain that documents as similar as asked meet in
-one. Where a region of the orders is dense, its documents are cut into blocks
-along a deeper order, and every pair of blocks is compared, so no region is too
-large for a task and no partner is left out. Links count only after the full
+one. Where a region of the orders is dense, its documents are cut into blocks, and
+every pair of blocks is compared, so no region is too large for a task and no
+partner is left out. Links count only after the full
 shingle sets confirm them.
 """
 
