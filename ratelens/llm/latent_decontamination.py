@@ -60,6 +60,7 @@ class Index:
     passages: np.ndarray
     places: list[tuple[int, int]]
     items: dict[int, list[bytes]]
+    distinct: dict[int, set[bytes]] = field(default_factory=dict)
     answers: dict[int, set[bytes]] = field(default_factory=dict)
 
 
@@ -137,6 +138,7 @@ def build_index(items: DataFrame, documents: DataFrame, text_column: str) -> Ind
     vectors = []
     for item, text in items.collect():
         words = index.items[item] = words_of(text)
+        index.distinct[item] = set(words)
         index.answers[item] = set(words_of((text or "").rstrip(" .\n").replace("\n", ". ").rpartition(". ")[2]))
         for start in passage_starts(len(words)) if words else []:
             index.places.append((item, start))
@@ -192,13 +194,16 @@ def leaks(index: Index, text: str | None) -> dict[int, tuple[float, int]]:
     words = words_of(text)
     found: dict[int, tuple[float, int]] = {}
     for item, start in sorted(set(close_passages(index, words))) if words else []:
-        own = index.items[item]
+        own, distinct = index.items[item], index.distinct[item]
         spare = STEP + len(own) // 8
         region = words[max(0, start - spare) : max(0, start + len(own) + spare)]
+        # Every distinct word that the region lacks is missing from a common subsequence.
+        missing = len(distinct) - len(distinct.intersection(region))
+        if (len(own) - missing) / len(own) < LIKELY:
+            continue
         share = common_subsequence(own, region) / len(own)
         answer = index.answers[item]
-        answered = len(answer.intersection(region)) >= LEAST_ANSWER * len(answer)
-        if share >= CERTAIN or (share >= LIKELY and answered):
+        if share >= CERTAIN or (share >= LIKELY and len(answer.intersection(region)) >= LEAST_ANSWER * len(answer)):
             found[item] = max(found.get(item, (0.0, 0)), (share, max(0, start)))
     return found
 
