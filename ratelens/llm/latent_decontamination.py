@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 from itertools import repeat
 
 import numpy as np
@@ -63,6 +64,19 @@ class Index:
     distinct: dict[int, set[bytes]] = field(default_factory=dict)
     answers: dict[int, set[bytes]] = field(default_factory=dict)
 
+    @cached_property
+    def members(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Which terms each item has, and the item, start and item length of every passage.
+
+        Built where it is used, so tasks do not carry it.
+        """
+        rows = {item: row for row, item in enumerate(self.items)}
+        table = np.zeros((len(rows), len(self.terms) + 1), bool)
+        for item, words in self.items.items():
+            table[rows[item], [self.terms[w] for w in words]] = True
+        own = np.array([(rows[item], start, len(self.items[item])) for item, start in self.places])
+        return table, *own.T
+
 
 def passage_terms(items: DataFrame) -> DataFrame:
     """(item, start, term, n): how often each term stands in each passage."""
@@ -170,9 +184,29 @@ def close_passages(index: Index, words: list[bytes]) -> Iterator[tuple[int, int]
         first = np.searchsorted(rows, some)
         windows = sum(sums[first + i] for i in range(steps))
         cosines = windows @ index.passages.T / np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9)
-        for window, passage in zip(*np.nonzero(cosines >= LEAST_COSINE), strict=True):
-            item, offset = index.places[passage]
-            yield item, int(starts[some[window]]) - offset
+        close, passages = np.nonzero(cosines >= LEAST_COSINE)
+        begins = starts[some[close]] - index.members[2][passages]
+        shared = enough_words(index, ids, passages, begins)
+        for passage, begin in zip(passages[shared].tolist(), begins[shared].tolist(), strict=True):
+            yield index.places[passage][0], begin
+
+
+def enough_words(index: Index, ids: np.ndarray, passages: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Whether so many words of each region are the item's that a long enough subsequence is possible."""
+    table, items, _, lengths = index.members
+    rows, sizes = items[passages], lengths[passages]
+    spare = STEP + sizes // 8
+    low, high = np.maximum(0, begins - spare), np.minimum(len(ids), begins + sizes + spare)
+    width = high - low
+    result = np.zeros(len(begins), bool)
+    for part in np.array_split(np.arange(len(begins)), width.sum() // 1_000_000 + 1):
+        if len(part):
+            own = width[part]
+            first = np.cumsum(own) - own
+            at = np.arange(own.sum()) + np.repeat(low[part] - first, own)
+            common = np.add.reduceat(table[np.repeat(rows[part], own), ids[at]], first, dtype=np.int64)
+            result[part] = common / sizes[part] >= LIKELY
+    return result
 
 
 def common_subsequence(item: list[bytes], words: list[bytes]) -> int:
