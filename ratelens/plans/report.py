@@ -259,6 +259,11 @@ def _read_mark(spark: SparkSession, state_dir: str) -> int | None:
     return int(json.loads(storage.read_text(spark, f"{state_dir}/{MARK}/{names[-1]}"))["loaded_at_us"])
 
 
+def loaded_after(observations: DataFrame, mark: int) -> DataFrame:
+    """Rows loaded after the mark; the bare column is compared, so the scan can skip row groups."""
+    return observations.where(F.col("loaded_at") > F.timestamp_micros(F.lit(mark)))
+
+
 def refresh_kpis(
     spark: SparkSession,
     observations: DataFrame,
@@ -282,9 +287,8 @@ def refresh_kpis(
     stored_state = datasets.latest(spark, state_dir, "monthly_state")
     stored_kpis = datasets.latest(spark, state_dir, "kpis")
     incremental = mark is not None and stored_state is not None and stored_kpis is not None
-    loaded_us = F.unix_micros("loaded_at")
-    new_rows = observations.where(loaded_us > F.lit(mark)) if incremental else observations
-    high = new_rows.agg(F.max(loaded_us).alias("m")).first()["m"]
+    new_rows = loaded_after(observations, mark) if incremental else observations
+    high = new_rows.agg(F.unix_micros(F.max("loaded_at")).alias("m")).first()["m"]
     if high is None and incremental:
         return datasets.read(spark, state_dir, "kpis")
     raw = views.selected_raw(new_rows, catalog, params.series, params.start_date)

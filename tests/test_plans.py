@@ -5,7 +5,8 @@ from __future__ import annotations
 import contextlib
 import io
 
-from ratelens.plans import monitor
+from ratelens.plans import monitor, report
+from ratelens.sources import tables
 
 
 def _plan(df) -> str:
@@ -21,6 +22,12 @@ def test_scan_filters_are_pushed_down(spark, sf001):
     assert pushed and "GreaterThanOrEqual(date" in pushed[0] and "In(series_id" in pushed[0]
 
 
+def test_refresh_mark_reaches_the_scan(spark, sf001):
+    rows = tables.observations(spark, sf001)
+    plan = _plan(report.loaded_after(rows, 1_600_000_000_123_456))
+    assert "GreaterThan(loaded_at," in next(line for line in plan.splitlines() if "PushedFilters" in line)
+
+
 def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(monitor.latest_date(spark, sf001))
     read_schema = [line for line in plan.splitlines() if "ReadSchema" in line]
