@@ -1,11 +1,10 @@
 """Removal of long byte strings that already occurred earlier in the corpus.
 
-Suffixes are ordered by names for their first LENGTH bytes, built by doubling as
-in suffix sorting, so equal strings become neighbours. Only suffixes that can
-have an equal are ordered: every string of LENGTH bytes owns one anchor, the seed
-(a shorter string within it) with the least hash, which depends on its bytes
-alone. Strings whose seed occurs once in the corpus are unique. Those that share
-a seed are ordered together, in blocks of bounded size whose results are merged.
+Every string of LENGTH bytes owns one anchor, the seed (a shorter string within
+it) with the least hash, which depends on its bytes alone. Strings whose seed
+occurs once in the corpus are unique. Those that share a seed are compared
+together, in blocks of bounded size whose results are merged: the texts after and
+before their seeds are put in suffix order, where equal strings are neighbours.
 """
 
 from __future__ import annotations
@@ -20,12 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratelens.llm.suffix_groups import suffix_order
 from ratelens.llm.texts import discard, slices, staged
 
 #: Bytes of a string that counts as repeated, and of a seed within it.
 LENGTH, SEED = 100, 32
 #: Seeds that a shard counts at a time, and distinct surroundings of a seed ordered at a time.
 SHARD_SEEDS, BLOCK = 1_000_000, 2_000
+#: Bytes that are one symbol of the suffix order; divides LENGTH.
+PHRASE = 50
 #: Bytes searched for anchors in one pass; longer texts go piece by piece.
 PIECE = 1 << 20
 PLACE_BITS = 21
@@ -51,8 +53,8 @@ def names_of_strings(data: np.ndarray, size: int) -> np.ndarray:
     return (whole ^ (whole >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
-def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Seeds and the ranges of string starts (first, last) that own each of them."""
+def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Seeds, the ranges of string starts (first, last) that own each of them, and their places."""
     found = []
     for begin in range(0, max(0, len(data) - LENGTH + 1), PIECE):
         hashes = names_of_strings(data[begin : begin + PIECE + LENGTH - 1], SEED)
@@ -66,9 +68,9 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         owner = (least & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
         starts = np.flatnonzero(np.diff(owner, prepend=-1))
         ends = np.append(starts[1:], len(owner)) - 1
-        found.append((hashes[owner[starts]], starts + begin, ends + begin))
+        found.append((hashes[owner[starts]], starts + begin, ends + begin, owner[starts] + begin))
     if not found:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        return np.empty(0, np.uint64), *(np.empty(0, np.int64) for _ in range(3))
     return tuple(np.concatenate(parts) for parts in zip(*found, strict=True))
 
 
@@ -137,27 +139,53 @@ def repeated_seeds(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parts, own.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(join, f"key {kind}, flags binary")
 
 
+def string_classes(spans: list[bytes], seeds: np.ndarray, rows: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """A number for the string at place ``inside`` of each of the ``rows``; equal strings share it.
+
+    Two strings are equal if they agree from their seeds on and, read backwards,
+    before them. Both kinds of context are put in one suffix order. There, those
+    that agree in their first bytes are neighbours, whatever the number of bytes.
+    """
+    after = [span[seed:].ljust(LENGTH, b"\0") for span, seed in zip(spans, seeds.tolist(), strict=True)]
+    before = [span[:seed][::-1].ljust(LENGTH, b"\0") for span, seed in zip(spans, seeds.tolist(), strict=True)]
+    contexts = np.frombuffer(b"".join(after + before), np.uint8)
+    phrases = np.unique(contexts.view(f"S{PHRASE}"), return_inverse=True)[1] + 1
+    order = suffix_order(np.append(phrases, 0))[1:]
+    order = order[order % (LENGTH // PHRASE) == 0] // (LENGTH // PHRASE)
+    ordered = contexts.reshape(-1, LENGTH)[order]
+    differs = ordered[1:] != ordered[:-1]
+    common = np.append(0, np.where(differs.any(1), differs.argmax(1), LENGTH))
+    classes = np.empty((LENGTH + 1, len(order)), np.int64)
+    for length in range(LENGTH + 1):
+        classes[length, order] = np.maximum.accumulate(np.where(common < length, np.arange(len(order)), 0))
+    length = LENGTH - seeds[rows] + inside
+    return (classes[length, rows] * len(order) + classes[LENGTH - length, rows + len(spans)]) * (LENGTH + 1) + length
+
+
 def order_strings(block: pd.DataFrame) -> pd.DataFrame:
-    """Put all strings of a block in order; mark where each distinct one occurs first.
+    """Mark where each distinct string of a block occurs first.
 
     Rows are distinct surroundings of seeds with their first place. The result
     has a row for each of them, with a bit per string. Where the surroundings of a
     seed are spread over several blocks, it has a named row per distinct string.
     """
+    block = block.sort_values(["key", "start"])
     spans = block["span"].tolist()
     lengths = np.array([len(s) for s in spans])
     sizes = lengths - LENGTH + 1
-    inside = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    names = names_of_strings(np.frombuffer(b"".join(spans), np.uint8), LENGTH)[inside + np.repeat(np.cumsum(lengths) - lengths, sizes)]
-    keys, starts = np.repeat(block["key"].to_numpy(), sizes), np.repeat(block["start"].to_numpy(), sizes) + inside
-    order = np.lexsort((starts, keys, names))
-    first = order[np.diff(names[order], prepend=~names[order[:1]]) != 0]
+    rows = np.repeat(np.arange(len(spans)), sizes)
+    inside = np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[rows]
+    first = np.unique(string_classes(spans, block["place"].to_numpy(), rows, inside), return_index=True)[1]
     if not block["spread"].iloc[0]:
-        marks = np.zeros(len(names), bool)
+        marks = np.zeros(len(rows), bool)
         marks[first] = True
         bits = [np.packbits(m).tobytes() for m in np.split(marks, np.cumsum(sizes)[:-1])]
         return pd.DataFrame({"name": None, "key": block["key"], "start": block["start"], "size": sizes, "firsts": bits})
-    return pd.DataFrame({"name": names.view(np.int64)[first], "key": keys[first], "start": starts[first], "size": 1, "firsts": None})
+    rows, inside = rows[first], inside[first]
+    names = names_of_strings(np.frombuffer(b"".join(spans), np.uint8), LENGTH)[(np.cumsum(lengths) - lengths)[rows] + inside]
+    return pd.DataFrame({
+        "name": names.view(np.int64), "key": block["key"].to_numpy()[rows], "start": block["start"].to_numpy()[rows] + inside, "size": 1, "firsts": None,
+    })
 
 
 def first_occurrences(spans: DataFrame) -> DataFrame:
@@ -166,8 +194,8 @@ def first_occurrences(spans: DataFrame) -> DataFrame:
     Returns key, start, size (strings from there on) and firsts (a bit for each
     of them, null for all).
     """
-    distinct = spans.groupBy("seed", "span").agg(F.min(F.struct("key", "start")).alias("first"))
-    distinct = staged(distinct.select("seed", "span", "first.*"), "spans")
+    distinct = spans.groupBy("seed", "place", "span").agg(F.min(F.struct("key", "start")).alias("first"))
+    distinct = staged(distinct.select("seed", "place", "span", "first.*"), "spans")
     sizes = distinct.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1")
     shards = int((sizes.agg(F.sum("n")).first()[0] or 0) // (10 * BLOCK)) + 1
     counted = distinct.join(sizes, "seed", "left")
@@ -200,17 +228,18 @@ def without_repeats(documents: DataFrame, text_column: str = "text", key_column:
     def spans_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                rows: list[tuple[int, bytes, int, int]] = []
+                rows: list[tuple[int, int, bytes, int, int]] = []
                 for key, text, packed in zip(*(c.to_pylist() for c in part.columns), strict=True):
                     data = text.encode()
-                    found, starts, ends = flagged(data, packed)
-                    rows += [(s, data[a : b + LENGTH], key, a) for s, a, b in zip(found.view(np.int64).tolist(), starts.tolist(), ends.tolist(), strict=True)]
-                columns = zip(*rows, strict=True) if rows else ((), (), (), ())
-                types = (pa.int64(), pa.binary(), pa.int64(), pa.int64())
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["seed", "span", "key", "start"])
+                    found, starts, ends, places = flagged(data, packed)
+                    anchored = zip(found.view(np.int64).tolist(), starts.tolist(), ends.tolist(), (places - starts).tolist(), strict=True)
+                    rows += [(seed, place, data[a : b + LENGTH], key, a) for seed, a, b, place in anchored]
+                columns = zip(*rows, strict=True) if rows else ((), (), (), (), ())
+                types = (pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["seed", "place", "span", "key", "start"])
 
     repeated = marked.where("flags is not null")
-    firsts = first_occurrences(repeated.select("key", "text", "flags").mapInArrow(spans_of, "seed long, span binary, key long, start long"))
+    firsts = first_occurrences(repeated.select("key", "text", "flags").mapInArrow(spans_of, "seed long, place int, span binary, key long, start long"))
     by_document = firsts.groupBy("key").agg(F.collect_list(F.struct("start", "size", "firsts")).alias("firsts"))
 
     runs = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -231,7 +260,7 @@ def without_repeats(documents: DataFrame, text_column: str = "text", key_column:
     return untouched.unionByName(touched).withColumnRenamed("key", key_column)
 
 
-def flagged(data: bytes, packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def flagged(data: bytes, packed: bytes) -> tuple[np.ndarray, ...]:
     """Anchors of a text whose seeds occur more than once."""
     found = anchors(np.frombuffer(data, np.uint8))
     flags = np.unpackbits(np.frombuffer(packed, np.uint8))[: len(found[0])].astype(bool)
@@ -241,7 +270,7 @@ def flagged(data: bytes, packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndar
 def cut_text(data: bytes, packed: bytes, firsts: list[dict] | None) -> tuple[list[dict[str, int]], str]:
     """The runs of a text that repeat earlier ones, and the digest of the rest."""
     edges = np.zeros(len(data) + 1, np.int64)
-    _, starts, ends = flagged(data, packed)
+    _, starts, ends, _ = flagged(data, packed)
     np.add.at(edges, starts, 1)
     np.add.at(edges, ends + 1, -1)
     repeated = np.cumsum(edges)[:-1] > 0
