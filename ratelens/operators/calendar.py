@@ -119,6 +119,29 @@ def spine_join(spine: DataFrame, monthly: DataFrame, keys: Sequence[str] = KEYS)
     )
 
 
+def monthly_on_spine(
+    monthly: DataFrame, origin: date = DEFAULT_ORIGIN, keys: Sequence[str] = KEYS
+) -> DataFrame:
+    """The result of :func:`spine_join` for the spine that ``monthly`` itself spans.
+
+    Each observed month, with its few series side by side, also emits the empty
+    months between the one before and itself, so no second read finds the spine.
+    """
+    in_range = monthly.where(F.col("month") >= F.lit(origin).cast("date"))
+    if keys:
+        in_range = in_range.repartition(*keys)
+    observed = in_range.groupBy(*keys, "month").agg(
+        F.collect_list(F.struct("series_id", "month_value")).alias("values")
+    )
+    previous = F.lag("month").over(Window.partitionBy(*keys).orderBy("month"))
+    first = F.coalesce(F.add_months(previous, 1), F.lit(origin).cast("date"))
+    spine = observed.withColumn("first", first).select(
+        *keys, "month", "values", F.explode(F.sequence("first", "month", one_month())).alias("spine_month")
+    )
+    present = F.when(F.col("spine_month") == F.col("month"), F.col("values"))
+    return spine.select(*keys, F.col("spine_month").alias("month"), F.inline_outer(present))
+
+
 def pivot_columns(
     series: Sequence[str], series_col: str = "series_id", value_col: str = "month_value"
 ) -> list[Column]:
@@ -197,25 +220,24 @@ def dense_monthly_panel(
 
 def long_forward_fill(
     monthly: DataFrame,
-    spine_end: DataFrame,
     origin: date = DEFAULT_ORIGIN,
     keys: Sequence[str] = KEYS,
 ) -> DataFrame:
     """Forward fill in long form: one row per panel, spine month and series.
 
-    ``monthly`` holds (keys, month, series_id, month_value); ``spine_end`` holds
-    (keys, end_month), the panel's last spine month. Only series with at least
-    one non-NULL month inside the spine appear. ``source_month`` is the month the
+    ``monthly`` holds (keys, month, series_id, month_value); the latest month of a
+    panel, whatever its value, ends its spine. Only series with at least one
+    non-NULL month inside the spine appear. ``source_month`` is the month the
     value came from. Each non-NULL month is exploded over the months until the
     series' next non-NULL month (or the spine's end); the first one also emits
     the NULL months back to the origin.
     """
     origin_col = F.lit(origin).cast("date")
-    usable = (
-        monthly.where(F.col("month_value").isNotNull() & (F.col("month") >= origin_col))
-        .join(spine_end, list(keys))
-        .where(F.col("month") <= F.col("end_month"))
-    )
+    in_range = monthly.where(F.col("month") >= origin_col)
+    if keys:
+        in_range = in_range.repartition(*keys)
+    end_month = F.max("month").over(Window.partitionBy(*keys))
+    usable = in_range.withColumn("end_month", end_month).where(F.col("month_value").isNotNull())
     w = Window.partitionBy(*keys, "series_id").orderBy("month")
     spans = usable.select(
         *keys,

@@ -249,10 +249,15 @@ def cpi_gap_months(
     )
 
 
-def fill_age(filled_long: DataFrame, spine_end: DataFrame, keys: Sequence[str] = KEYS):
-    """Age in months of the value each series carries into the panel's last month."""
-    last = filled_long.join(spine_end, list(keys)).where(F.col("month") == F.col("end_month"))
-    return last.select(
+def fill_age(filled_long: DataFrame, keys: Sequence[str] = KEYS):
+    """Age in months of the value each series carries into the panel's last month.
+
+    Filled series all reach that month, so it is the last one of each.
+    """
+    last = filled_long.groupBy(*keys, "series_id").agg(
+        F.max(F.struct("month", "source_month")).alias("last")
+    )
+    return last.select(*keys, "series_id", "last.*").select(
         *keys,
         "series_id",
         F.col("month").alias("last_month"),

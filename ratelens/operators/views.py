@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KEYS = ("entity",)
@@ -107,6 +107,32 @@ def first_release_view(
     return _pick(catalog_rows(observations, catalog), keys, first_vintage=True)
 
 
+def vintage_intervals(observations: DataFrame, catalog: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Every value an observation has had, with the days on which it was current.
+
+    ``realtime_end`` is the day before the next value came, NULL for today's.
+    Vintages that repeat the value before them extend its interval, so the row
+    whose interval holds a day is the current view's row as of that day.
+    """
+    vintages = catalog_rows(observations, catalog).groupBy(*keys, "series_id", "date", "realtime_start").agg(
+        F.max(F.struct("loaded_at", F.col("value").isNotNull().alias("has_value"), "value")).alias("pick")
+    )
+    history = Window.partitionBy(*keys, "series_id", "date").orderBy("realtime_start")
+    before = F.lag("pick").over(history)
+    compared = vintages.withColumn("before", before)
+    # A missing earlier vintage differs from one whose value is NULL.
+    same = F.col("before").isNotNull() & F.col("pick.value").eqNullSafe(F.col("before.value"))
+    changes = compared.where(~same)
+    return changes.select(
+        *keys,
+        "series_id",
+        "date",
+        "realtime_start",
+        F.date_sub(F.lead("realtime_start").over(history), 1).alias("realtime_end"),
+        F.col("pick.value").alias("value"),
+    )
+
+
 def as_of(observations: DataFrame, as_of_date: date | str) -> DataFrame:
     """Only the rows published (``realtime_start``) on or before a past date."""
     return observations.where(F.col("realtime_start") <= F.lit(as_of_date).cast("date"))

@@ -14,6 +14,7 @@ from ratelens.operators import analytics, calendar, quality, views
 from ratelens.operators.regimes import real_rate_regime_clusters as cluster_regimes
 from ratelens.plans import monitor
 from ratelens.plans.monitor import DEFAULTS, MonitorParams
+from ratelens.session import checkpoint_root
 from ratelens.sources import feeds, tables
 
 
@@ -107,9 +108,10 @@ def real_rate_regime_clusters(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def distinct_series_per_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     obs = tables.observations(spark, tables_dir)
-    return obs.groupBy("entity").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("series_id", 0.01).cast("double").alias("distinct_codes"),
+    # Few codes exist, so counting them exactly is smaller than a sketch of them.
+    codes = obs.groupBy("entity", "series_id").agg(F.count(F.lit(1)).alias("rows"))
+    return codes.groupBy("entity").agg(
+        F.sum("rows").alias("rows"), F.count("series_id").cast("double").alias("distinct_codes")
     )
 
 
@@ -169,19 +171,15 @@ def null_month_end_yields(
     )
 
 
-def _filled_long(spark: SparkSession, tables_dir: str):
-    monthly = monitor.monthly_values(*_obs_catalog(spark, tables_dir))
-    return monthly, monitor.long_fill(monthly)
-
-
 def cpi_gap_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    monthly, filled = _filled_long(spark, tables_dir)
-    return quality.cpi_gap_months(filled, monitor.metrics_from_monthly(monthly))
+    checkpoint_root(spark)
+    # Both sides come from the monthly values, so those are computed once.
+    monthly = monitor.monthly_values(*_obs_catalog(spark, tables_dir)).checkpoint()
+    return quality.cpi_gap_months(monitor.long_fill(monthly), monitor.metrics_from_monthly(monthly))
 
 
 def fill_age(spark: SparkSession, tables_dir: str) -> DataFrame:
-    monthly, filled = _filled_long(spark, tables_dir)
-    return quality.fill_age(filled, monitor.spine_end_of(monthly))
+    return quality.fill_age(monitor.forward_fill(spark, tables_dir))
 
 
 # --- feeds ----------------------------------------------------------------------------

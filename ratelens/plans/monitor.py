@@ -72,9 +72,7 @@ def spine_end_of(monthly: DataFrame, params: MonitorParams = DEFAULTS) -> DataFr
 
 def long_fill(monthly: DataFrame, params: MonitorParams = DEFAULTS) -> DataFrame:
     """Forward fill in long form over each panel's spine."""
-    return calendar.long_forward_fill(
-        monthly, spine_end_of(monthly, params), params.origin, params.keys
-    )
+    return calendar.long_forward_fill(monthly, params.origin, params.keys)
 
 
 # --- queries over a folder of tables -------------------------------------------------
@@ -114,7 +112,7 @@ def month_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def spine_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return calendar.spine_join(month_spine(spark, tables_dir), _monthly(spark, tables_dir))
+    return calendar.monthly_on_spine(_monthly(spark, tables_dir))
 
 
 def series_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,6 +203,11 @@ def rate_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 AS_OF_DEFAULT = date(2020, 12, 31)
 
 
+def vintage_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value each observation has had, with the days on which it was current."""
+    return views.vintage_intervals(*_inputs(spark, tables_dir))
+
+
 def first_release_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """fisher_gap computed with every observation at its earliest vintage."""
     obs, catalog = _inputs(spark, tables_dir)

@@ -12,13 +12,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ratelens.functions.columns import utc_date, utc_midnight
 from ratelens.operators import views
 from ratelens.plans import monitor
 from ratelens.session import checkpoint_root, run_folder
 from ratelens.sinks import datasets
-from ratelens.sources import feeds, tables
+from ratelens.sources import feeds, positional, tables
 
 CURRENT_VIEW_COLUMNS = ("entity", "series_id", "date", "value", "realtime_start", "loaded_at")
 
@@ -58,6 +59,14 @@ def positional_rows_sink(spark: SparkSession, tables_dir: str, out_dir: str | No
     return datasets.read(spark, out_dir, "positional_rows")
 
 
+def publish_typed_rows(rows: DataFrame, name: str, fields: StructType, out_dir: str | None = None) -> DataFrame:
+    """Publish JSON arrays (column ``row``) as dataset ``name`` with the given columns; read it back."""
+    spark = rows.sparkSession
+    out_dir = out_dir or run_folder(spark, "datasets")
+    datasets.publish(positional.typed_rows(rows, fields), out_dir, name)
+    return datasets.read(spark, out_dir, name)
+
+
 def query_to_table(spark: SparkSession, sql: str, name: str, args: dict | None = None):
     """Run SQL over registered tables and bind the result, even an empty one, to a name."""
     result = spark.sql(sql, args=args or {})
