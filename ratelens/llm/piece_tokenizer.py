@@ -10,6 +10,7 @@ byte pieces, so decoding gives back the exact text.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 
@@ -22,7 +23,7 @@ from ratelens.llm.texts import map_texts
 
 SPACE = "▁"
 #: Words whose pieces a worker remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 500_000
 #: What a character without a piece costs below the lowest piece score.
 UNKNOWN_PENALTY = 10.0
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
@@ -85,28 +86,32 @@ class PieceVocabulary:
     def encode_segment(self, segment: str) -> list[int]:
         """The best-scoring pieces of a text whose spaces are already marked."""
         n = len(segment)
-        best, back = [0.0] + [-np.inf] * n, [(0, -1)] * (n + 1)
-        done = 0
-        for last, (length, score, piece) in self.automaton.iter(segment):
+        best, back = [0.0] + [-np.inf] * n, [(1, 0.0, -1)] * (n + 1)
+        # Where each character is a piece, every position is reached by pieces alone.
+        done = n if self.single.issuperset(segment) else 0
+        for last, match in self.automaton.iter(segment):
             end = last + 1
             while done < end:
                 self.relax_unknown(segment, done, best, back)
                 done += 1
-            total = best[end - length] + score
+            total = best[end - match[0]] + match[1]
             if total > best[end]:
-                best[end], back[end] = total, (end - length, piece)
+                best[end], back[end] = total, match
         for position in range(done, n):
             self.relax_unknown(segment, position, best, back)
         found, end = [], n
         while end:
-            start, piece = back[end]
-            found.extend([piece] if piece >= 0 else [self.byte_ids[b] for b in reversed(segment[start:end].encode())])
-            end = start
+            length, _, piece = back[end]
+            if piece >= 0:
+                found.append(piece)
+            else:
+                found.extend([self.byte_ids[b] for b in reversed(segment[end - 1].encode())])
+            end -= length
         return found[::-1]
 
-    def relax_unknown(self, segment: str, position: int, best: list[float], back: list[tuple[int, int]]) -> None:
+    def relax_unknown(self, segment: str, position: int, best: list[float], back: list[tuple[int, float, int]]) -> None:
         if segment[position] not in self.single:
-            best[position + 1], back[position + 1] = best[position] + self.lowest, (position, -1)
+            best[position + 1], back[position + 1] = best[position] + self.lowest, (1, self.lowest, -1)
 
     def encode_word(self, word: str) -> list[int]:
         if SPACE not in word:
@@ -122,17 +127,13 @@ class PieceVocabulary:
         """Piece ids of a text; a space is put before it, as the vocabularies expect."""
         memory = {} if memory is None else memory
         words = self.segments.findall(" " + text) if text else []
-        for word in words:
-            if word not in memory:
-                break
-        else:
-            return np.frombuffer(b"".join([memory[word] for word in words]), np.int32)
-        if len(memory) > REMEMBERED_WORDS:
+        new = set(words).difference(memory)
+        if len(memory) + len(new) > REMEMBERED_WORDS:
             memory.clear()
-        for word in set(words):
-            if word not in memory:
-                memory[word] = np.array(self.encode_word(word), np.int32).tobytes()
-        return np.frombuffer(b"".join([memory[word] for word in words]), np.int32)
+            new = set(words)
+        for word in new:
+            memory[word] = array("i", self.encode_word(word)).tobytes()
+        return np.frombuffer(b"".join(map(memory.__getitem__, words)), np.int32)
 
     @cached_property
     def surface(self) -> list[bytes]:
