@@ -60,6 +60,10 @@ class Element:
     name: str
     parent: int
     left_out: bool
+    #: Left out together with any article inside.
+    for_good: bool = False
+    #: The closest element around the content that is left out by its names; 0 if there is none.
+    section: int = 0
 
 
 @dataclass
@@ -73,19 +77,27 @@ class Page:
     texts: list[tuple[int, int, str]]
 
 
-def marked_as_left_out(name: str, attributes: str) -> bool:
+def marked_as_left_out(name: str, attributes: str) -> tuple[bool, bool]:
+    """Whether an element is left out for what it is, and whether for its class names, id or role."""
     if name in LEFT_OUT:
-        return True
+        return True, False
     if not attributes or name in ("html", "body", *ARTICLES):
-        return False
+        return False, False
     parts = (part.lower() for names in NAMES.findall(attributes) for part in NAME_PART.findall(names))
-    return any(part in LEFT_OUT_NAMES for part in parts) or HIDDEN.search(attributes) is not None
+    return HIDDEN.search(attributes) is not None, any(part in LEFT_OUT_NAMES for part in parts)
 
 
 def parse(page: str) -> Page:
-    """Read a page in one pass; unclosed and misplaced tags are taken as browsers take them."""
+    """Read a page in one pass; unclosed and misplaced tags are taken as browsers take them.
+
+    Names also describe layout ("content-with-sidebar"), so an article or main
+    element counts although an element around it is left out by its names. Not
+    so if that element follows an article or is inside one: it holds comments or
+    teasers, which are often articles too.
+    """
     result = Page([Element("", -1, False)], [], [], [], [])
     open_ = [0]
+    with_article: set[int] = set()
     block, at = 0, 0
 
     def text(end: int) -> None:
@@ -132,9 +144,15 @@ def parse(page: str) -> Page:
         if name in ENDS_OPEN:
             close(ENDS_OPEN[name], frozenset(("ul", "ol", "dl", "table")))
         if name not in VOID:
-            own = Element(name, open_[-1], result.elements[open_[-1]].left_out or marked_as_left_out(name, match[3]))
+            around, new = result.elements[open_[-1]], len(result.elements)
+            for_good, by_names = marked_as_left_out(name, match[3])
+            for_good = for_good or around.for_good or (by_names and not with_article.isdisjoint(open_))
+            left_out = for_good or by_names or (around.left_out and name not in ARTICLES)
+            own = Element(name, open_[-1], left_out, for_good, new if by_names else around.section)
+            if name == "article" and not left_out:
+                with_article.add(own.section)
             result.elements.append(own)
-            open_.append(len(result.elements) - 1)
+            open_.append(new)
     text(len(page))
     return result
 
