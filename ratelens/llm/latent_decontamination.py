@@ -4,9 +4,9 @@ Benchmark items are cut into passages and weighted by TF-IDF, with document
 frequencies counted over all documents. A randomised singular value
 decomposition, computed on Spark, gives a latent space. Windows of every document
 are projected into it; those close to a passage by cosine are candidates. A
-candidate counts as a leak if the item's words occur there in the same order
-(longest common subsequence), or, for looser paraphrases, if the words of its
-answer do too.
+candidate counts as a leak if the words of the item, or of one passage of a long
+item, occur there in the same order (longest common subsequence), or, for looser
+paraphrases, if the words of the item's answer do too.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ PASSAGE, STEP = 24, 8
 DIMENSIONS = 64
 #: Least cosine between a window and a passage, in the latent space and as a bound in the full one.
 LEAST_COSINE = 0.5
-#: Share of an item's words that must occur in order: alone, and with its answer found too.
+#: Share of an item's words that must occur in order: alone (also a passage's), and with its answer found too.
 CERTAIN, LIKELY = 0.8, 0.6
 LEAST_ANSWER = 0.8
 #: Benchmark words searched for at a time; a larger benchmark takes several passes.
@@ -77,6 +77,15 @@ class Index:
         own = np.array([(rows[item], start, len(self.items[item])) for item, start in self.places])
         return table, *own.T
 
+    @cached_property
+    def passage_members(self) -> np.ndarray:
+        """Which terms each passage of a long item has; rows of short items, which are one passage, stay empty."""
+        table = np.zeros((len(self.places), len(self.terms) + 1), bool)
+        for row, (item, start) in enumerate(self.places):
+            if len(self.items[item]) > PASSAGE:
+                table[row, [self.terms[w] for w in self.items[item][start : start + PASSAGE]]] = True
+        return table
+
 
 def passage_terms(items: DataFrame) -> DataFrame:
     """(item, start, term, n): how often each term stands in each passage."""
@@ -162,8 +171,8 @@ def build_index(items: DataFrame, documents: DataFrame, text_column: str) -> Ind
     return index
 
 
-def close_passages(index: Index, words: list[bytes]) -> Iterator[tuple[int, int]]:
-    """(item, where it would begin) for windows close to one of its passages."""
+def close_passages(index: Index, words: list[bytes]) -> Iterator[tuple[int, int, int]]:
+    """(item, where it would begin, where its passage starts) for windows close to one of its passages."""
     ids = np.fromiter(map(index.terms.get, words, repeat(len(index.terms))), np.int64, len(words))
     squares = index.weights[ids] ** 2
     known = np.concatenate([[0], np.cumsum(np.where(ids < len(index.terms), squares, 0))])
@@ -186,9 +195,10 @@ def close_passages(index: Index, words: list[bytes]) -> Iterator[tuple[int, int]
         cosines = windows @ index.passages.T / np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9)
         close, passages = np.nonzero(cosines >= LEAST_COSINE)
         begins = starts[some[close]] - index.members[2][passages]
-        shared = enough_words(index, ids, passages, begins)
+        shared = enough_words(index, ids, passages, begins) | enough_passage_words(index, ids, passages, starts[some[close]])
         for passage, begin in zip(passages[shared].tolist(), begins[shared].tolist(), strict=True):
-            yield index.places[passage][0], begin
+            item, start = index.places[passage]
+            yield item, begin, start
 
 
 def enough_words(index: Index, ids: np.ndarray, passages: np.ndarray, begins: np.ndarray) -> np.ndarray:
@@ -196,16 +206,28 @@ def enough_words(index: Index, ids: np.ndarray, passages: np.ndarray, begins: np
     table, items, _, lengths = index.members
     rows, sizes = items[passages], lengths[passages]
     spare = STEP + sizes // 8
-    low, high = np.maximum(0, begins - spare), np.minimum(len(ids), begins + sizes + spare)
+    return common_words(table, rows, ids, begins - spare, begins + sizes + spare) / sizes >= LIKELY
+
+
+def enough_passage_words(index: Index, ids: np.ndarray, passages: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """The same for a single passage of a long item, around the window that is close to it."""
+    result = index.members[3][passages] > PASSAGE
+    own, near = passages[result], windows[result]
+    result[result] = common_words(index.passage_members, own, ids, near - STEP, near + PASSAGE + STEP) >= CERTAIN * PASSAGE
+    return result
+
+
+def common_words(table: np.ndarray, rows: np.ndarray, ids: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """How many words of each region ids[low:high] the given row of the table has."""
+    low, high = np.maximum(0, low), np.minimum(len(ids), high)
     width = high - low
-    result = np.zeros(len(begins), bool)
-    for part in np.array_split(np.arange(len(begins)), width.sum() // 1_000_000 + 1):
+    result = np.zeros(len(rows), np.int64)
+    for part in np.array_split(np.arange(len(rows)), width.sum() // 1_000_000 + 1):
         if len(part):
             own = width[part]
             first = np.cumsum(own) - own
             at = np.arange(own.sum()) + np.repeat(low[part] - first, own)
-            common = np.add.reduceat(table[np.repeat(rows[part], own), ids[at]], first, dtype=np.int64)
-            result[part] = common / sizes[part] >= LIKELY
+            result[part] = np.add.reduceat(table[np.repeat(rows[part], own), ids[at]], first, dtype=np.int64)
     return result
 
 
@@ -224,10 +246,15 @@ def common_subsequence(item: list[bytes], words: list[bytes]) -> int:
 
 
 def leaks(index: Index, text: str | None) -> dict[int, tuple[float, int]]:
-    """Items found in a text: the share of their words in order, and the word where they begin."""
+    """Items found in a text: the share of their words in order, and the word where they begin.
+
+    Of a long item one passage is enough; then the share is that of the whole
+    item all the same, and the word is the one where the passage begins.
+    """
     words = words_of(text)
     found: dict[int, tuple[float, int]] = {}
-    for item, start in sorted(set(close_passages(index, words))) if words else []:
+    candidates = sorted(set(close_passages(index, words))) if words else []
+    for item, start in sorted({candidate[:2] for candidate in candidates}):
         own, distinct = index.items[item], index.distinct[item]
         spare = STEP + len(own) // 8
         region = words[max(0, start - spare) : max(0, start + len(own) + spare)]
@@ -239,6 +266,15 @@ def leaks(index: Index, text: str | None) -> dict[int, tuple[float, int]]:
         answer = index.answers[item]
         if share >= CERTAIN or (share >= LIKELY and len(answer.intersection(region)) >= LEAST_ANSWER * len(answer)):
             found[item] = max(found.get(item, (0.0, 0)), (share, max(0, start)))
+    for item, start, offset in candidates:
+        own = index.items[item]
+        if item in found or len(own) <= PASSAGE:
+            continue
+        window = start + offset
+        region = words[max(0, window - STEP) : window + PASSAGE + STEP]
+        if common_subsequence(own[offset : offset + PASSAGE], region) >= CERTAIN * PASSAGE:
+            spare = STEP + len(own) // 8
+            found[item] = common_subsequence(own, words[max(0, start - spare) : start + len(own) + spare]) / len(own), window
     return found
 
 
