@@ -22,7 +22,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelens.llm.texts import slices, staged
@@ -63,6 +63,8 @@ class Index:
     items: dict[int, list[bytes]]
     distinct: dict[int, set[bytes]] = field(default_factory=dict)
     answers: dict[int, set[bytes]] = field(default_factory=dict)
+    #: The benchmark's own key of every item; a key may come with several texts, each an item here.
+    keys: dict[int, int] = field(default_factory=dict)
 
     @cached_property
     def members(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -159,7 +161,8 @@ def build_index(items: DataFrame, documents: DataFrame, text_column: str) -> Ind
     projection = np.vstack([projection * np.array(weights)[:, None], np.zeros((1, projection.shape[1]))]).astype(np.float32)
     index = Index({t.encode(): i for i, t in enumerate(terms)}, weights_of, projection, np.empty(0), [], {})
     vectors = []
-    for item, text in items.collect():
+    for item, key, text in items.select("item", "key", "text").collect():
+        index.keys[item] = key
         words = index.items[item] = words_of(text)
         index.distinct[item] = set(words)
         index.answers[item] = set(words_of((text or "").rstrip(" .\n").replace("\n", ". ").rpartition(". ")[2]))
@@ -286,17 +289,22 @@ def find_leaks(
 
     Documents without a leak have no row. Null and empty texts, on either side,
     match nothing. An item's key is an integer; items without one are left out.
+    If a key has several texts, the row is that of the text found best; only a key
+    with more than BLOCK_WORDS words can have several rows for a document.
     """
-    items = benchmark.select(F.col(item_key_column).cast("long").alias("item"), F.col(item_text_column).alias("text"))
-    items = items.dropna().dropDuplicates(["item"])
-    volume = items.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0
+    texts = benchmark.select(F.col(item_key_column).cast("long").alias("key"), F.col(item_text_column).alias("text")).dropna().distinct()
+    items = staged(texts.select(F.monotonically_increasing_id().alias("item"), "*", F.size(F.split("text", r"\s+")).alias("size")), "items")
+    volume = items.agg(F.sum("size")).first()[0] or 0
+    # The texts of a key are searched for together, as far as they fit.
+    part = F.floor(F.sum("size").over(Window.partitionBy("key").orderBy("item")) / BLOCK_WORDS)
+    items = items.withColumn("part", part)
     blocks = -(-volume // BLOCK_WORDS)
     source = documents.select(F.col(key_column).alias("key"), F.col(text_column).cast("string").alias("text"))
     kind = source.schema["key"].dataType.simpleString()
     schema = f"`{key_column}` {kind}, item long, share double, word long"
     found = documents.sparkSession.createDataFrame([], schema)
     for block in range(blocks):
-        index = build_index(items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block), documents, text_column)
+        index = build_index(items.where(F.pmod(F.xxhash64("key", "part"), F.lit(blocks)) == block), documents, text_column)
         if index is not None:
             found = found.unionByName(source.mapInArrow(search(index, key_column), schema))
     return found
@@ -306,11 +314,12 @@ def search(index: Index, key_column: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                rows = [
-                    (i, item, share, word)
-                    for i, text in enumerate(part.column(1).to_pylist())
-                    for item, (share, word) in leaks(index, text).items()
-                ]
+                rows = []
+                for i, text in enumerate(part.column(1).to_pylist()):
+                    best: dict[int, tuple[float, int]] = {}
+                    for item, place in leaks(index, text).items():
+                        best[index.keys[item]] = max(best.get(index.keys[item], place), place)
+                    rows += [(i, key, *place) for key, place in best.items()]
                 at, items, shares, places = zip(*rows, strict=True) if rows else ((), (), (), ())
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(at, pa.int64())), pa.array(items, pa.int64()), pa.array(shares, pa.float64()), pa.array(places, pa.int64())],
