@@ -8,6 +8,7 @@ Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -37,7 +38,10 @@ MOST_REPEATED = 50
 MOST_CHARACTER_DISTANCE = 0.20
 #: The same for texts under LEAST_WORDS_FOR_HISTOGRAM, where a few numbers weigh much.
 MOST_CHARACTER_DISTANCE_SHORT = 0.30
-MOST_WORD_DISTANCE = 0.60
+#: A text fails if its common words are as far from the usual as with this share of their usual number.
+LEAST_COMMON_WORDS = 0.1
+#: Common words are compared where at least so many are usual in a text of that length; fewer vary too much.
+LEAST_USUAL_COMMON_WORDS = 20
 
 
 def bound(value: Column, function: Callable[[Column], Column]) -> Column:
@@ -143,11 +147,21 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) / 2, F.lit(0.0)))
 
 
+def most_word_distance(usual: list[float]) -> float:
+    """Distance from the usual word histogram of a text that has only LEAST_COMMON_WORDS of its common words.
+
+    It lies below that of a text without common words, whatever the language's share of them.
+    """
+    rare = [LEAST_COMMON_WORDS * share for share in usual[:-1]]
+    part = lambda a, b: a * math.log2(2 * a / (a + b)) if a > 0 else 0.0
+    return math.sqrt(max(0.0, sum(part(a, b) + part(b, a) for a, b in zip([*rare, 1 - sum(rare)], usual, strict=True)) / 2))
+
+
 def judge(documents: DataFrame, text_column: str = "text", key_column: str = "doc_id", lang_column: str = "lang") -> DataFrame:
     """Measures and verdict of every document.
 
     ``base_failed``: fewer than 50 words, or over half of the words in repeated
-    windows. Other documents fail if a histogram is farther from every listed
+    windows. Other documents fail if a histogram is farther from that of their
     language than the limits allow. Documents labelled with a language that has
     no reference are judged by the base rules alone; an unlabelled one may match
     any language. Null and empty texts have no words and fail.
@@ -156,22 +170,39 @@ def judge(documents: DataFrame, text_column: str = "text", key_column: str = "do
     usual = references(measured)
     literal = lambda values: F.array(*[F.lit(float(v)) for v in values])
 
-    def distance(name: str) -> Column:
-        if not usual:
-            return F.lit(0.0)
-        every = F.array(*[literal(reference[name]) for reference in usual.values()])
-        return bound(shares(F.col(name)), lambda p: F.array_min(F.transform(every, lambda q: jensen_shannon(p, q))))
-
-    judged = measured.select("*", distance("by_character").alias("character_distance"), distance("by_word").alias("word_distance"))
+    listed = F.coalesce(F.col("lang").isin(list(usual)), F.lit(False))
+
+    def nearest(name: str, measure: Callable[[Column, Column], Column]) -> Column:
+        """The least measure of a histogram and a reference: the own language's, or any if that is not known."""
+        every = F.array(*[
+            F.struct(
+                F.lit(lang).alias("lang"), literal(reference[name]).alias("usual"),
+                F.lit(most_word_distance(reference["by_word"])).alias("most"), F.lit(1 - reference["by_word"][-1]).alias("common"),
+            )
+            for lang, reference in usual.items()
+        ])
+        own = F.filter(every, lambda r: ~listed | (r["lang"] == F.col("lang")))
+        return bound(shares(F.col(name)), lambda p: F.array_min(F.transform(own, lambda r: measure(jensen_shannon(p, r["usual"]), r))))
+
+    def by_words(distance: Column, reference: Column) -> Column:
+        telling = F.col("n_words") * reference["common"] >= LEAST_USUAL_COMMON_WORDS
+        return bound(distance, lambda d: F.struct((telling & (d > reference["most"])).alias("far"), d.alias("distance")))
+
+    if usual:
+        word = nearest("by_word", by_words)
+        character = nearest("by_character", lambda distance, reference: distance)
+    else:
+        word, character = F.struct(F.lit(False).alias("far"), F.lit(0.0).alias("distance")), F.lit(0.0)
+    judged = measured.select("*", character.alias("character_distance"), word.alias("word"))
     base_failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     long_enough = F.col("n_words") >= LEAST_WORDS_FOR_HISTOGRAM
     far = (F.col("character_distance") > MOST_CHARACTER_DISTANCE_SHORT) | (
         long_enough
-        & ((F.col("character_distance") > MOST_CHARACTER_DISTANCE) | (F.col("word_distance") > MOST_WORD_DISTANCE))
+        & ((F.col("character_distance") > MOST_CHARACTER_DISTANCE) | F.col("word.far"))
     )
     comparable = F.col("lang").isNull() | F.col("lang").isin(list(usual))
     return judged.select(
         F.col("key").alias(key_column), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), (~base_failed & ~(comparable & far)).alias("kept"),
-        "character_distance", "word_distance",
+        "character_distance", F.col("word.distance").alias("word_distance"),
     )
