@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ratelens.llm import (
     fill_in_middle,
+    hard_negatives,
     language_ppm,
     latent_decontamination,
     license_notices,
@@ -122,3 +123,14 @@ def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
         F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
     )
+
+
+def hard_negative_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector.
+
+    The label of every seventh vector is moved to the next of ten, which stands for
+    labelling errors that the mining has to live with.
+    """
+    vectors = read(spark, tables_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(vectors.withColumn("label", moved), F.col("vec_id") % 100 == 0)
