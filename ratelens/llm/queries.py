@@ -19,6 +19,7 @@ from ratelens.llm import (
     main_text,
     maxent_lm,
     near_duplicates,
+    near_vectors,
     piece_tokenizer,
     quality_rules,
     repeated_strings,
@@ -134,3 +135,8 @@ def hard_negative_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = read(spark, tables_dir, "embeddings")
     moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return hard_negatives.mine_hard_negatives(vectors.withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many other vectors each embedding nearly equals, and the group that it belongs to."""
+    return near_vectors.near_vector_groups(read(spark, tables_dir, "embeddings"))
