@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from ratelens.functions.columns import utc_date, utc_midnight
 from ratelens.operators import views
 from ratelens.plans import monitor
+from ratelens.plans.names import named_queries
 from ratelens.session import checkpoint_root, run_folder
 from ratelens.sinks import datasets
 from ratelens.sources import feeds, positional, tables
@@ -44,8 +45,7 @@ def parquet_sink(
     Datasets are written unordered (readers sort, as the dashboard does), so
     no global sort runs before the write.
     """
-    known = {"fisher_gap": lambda s, d: monitor.reports.fisher_gap(monitor.metrics(s, d)), "kpis": monitor.kpi_snapshot}
-    query = (queries or known).get(name) or getattr(monitor, name)
+    query = (queries or named_queries())[name]
     out_dir = out_dir or run_folder(spark, "datasets")
     published = datasets.publish(query(spark, tables_dir), out_dir, name)
     return datasets.counts_frame(spark, [published])
@@ -117,20 +117,21 @@ def staged_table_example(spark: SparkSession, tables_dir: str) -> DataFrame:
 def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of each intermediate and published result of the monitor.
 
-    Raw rows are aggregated twice (the selected current-view rows, and the
-    monthly values); the monthly values are checkpointed, and every later
-    result is counted from them, so the raw table is not re-read per count.
+    One pass over the raw rows gives the monthly values and how many selected
+    rows each stands for; they are checkpointed, and every result is counted from
+    them.
     The spine ends at the month of the latest selected date, which is the
     latest monthly row.
     """
     obs, catalog = tables.observations(spark, tables_dir), tables.series_catalog(spark, tables_dir)
     checkpoint_root(spark)
-    monthly = monitor.monthly_values(obs, catalog).checkpoint(eager=True)
+    months = views.selected_rows(obs, catalog).groupBy("entity", "series_id", F.trunc("date", "month").alias("month"))
+    counted = months.agg(F.max_by("value", "date").alias("month_value"), F.count("*").alias("days")).checkpoint()
+    monthly = counted.drop("days")
     latest = monthly.groupBy("entity").agg(F.max("month").alias("max_date"))
     metrics = monitor.metrics_from_monthly(monthly).checkpoint(eager=True)
     reports = monitor.reports
     results = {
-        "selected": views.selected_rows(obs, catalog),
         "monthly_last": monthly,
         "month_spine": monitor.calendar.month_spine(latest),
         "monthly_panel": monitor.monthly_panel(monthly),
@@ -140,7 +141,8 @@ def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
         "trend": reports.rate_trend(metrics),
         "kpis": reports.kpi_snapshot(metrics),
     }
-    counts = [(name, df.count()) for name, df in results.items()]
+    selected = counted.agg(F.sum("days")).first()[0] or 0
+    counts = [("selected", selected), *((name, df.count()) for name, df in results.items())]
     return spark.createDataFrame(counts, "result string, rows bigint")
 
 

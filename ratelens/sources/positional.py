@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratelens.functions.columns import strict_date
+from ratelens.sources.feeds import with_json_array
 
 # Variant type names of JSON numbers without and with a fraction.
 WHOLE_NUMBER = r"^(BIGINT|DECIMAL\([0-9]+,0\))\z"
@@ -47,6 +48,5 @@ def typed_rows(rows: DataFrame, fields: T.StructType, column: str = "row") -> Da
     Items past the last field are ignored and missing ones are NULL, as are all
     fields of a text that is not a JSON array.
     """
-    items = F.try_variant_get(F.try_parse_json(column), "$", "array<variant>")
-    parsed = rows.select(items.alias("items"))
+    parsed = with_json_array(rows.select(column), column, "items")
     return parsed.select(*[typed_item(F.get("items", i), f.dataType).alias(f.name) for i, f in enumerate(fields)])

@@ -71,14 +71,16 @@ class BatchLog:
         return ([snapshot] if snapshot else []) + later
 
     def read_all(self, schema=None) -> DataFrame | None:
-        """Every committed row, with its ``_batch`` id; None before the first commit.
+        """Every committed row, with its ``_batch`` id; before the first commit no row, or None without a schema.
 
         One scan over the newest snapshot and the committed attempt folders
         after it; the batch id comes from each file's path.
         """
         commits = self._commits()
-        if not commits:
+        if not commits and schema is None:
             return None
+        if not commits:
+            return self.spark.createDataFrame([], schema).withColumn("_batch", F.lit(None).cast("long"))
         schema = schema or T.StructType.fromJson(json.loads(commits[0]["schema"]))
         rows = self.spark.read.schema(schema).parquet(*[c["path"] for c in commits])
         batch = F.regexp_extract(F.col("_metadata.file_path"), r"(?:batch|snapshot)=([0-9]+)", 1)

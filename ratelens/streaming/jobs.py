@@ -26,6 +26,7 @@ from ratelens.functions.columns import utc_date, utc_midnight_micros
 from ratelens.operators import calendar, reports, views
 from ratelens.plans.monitor import DEFAULTS, MonitorParams, metrics_from_monthly
 from ratelens.session import run_folder
+from ratelens.sinks import storage
 from ratelens.sources import feeds, tables
 from ratelens.streaming.batch_log import BatchLog
 
@@ -59,6 +60,11 @@ def feed_stream(
     return _file_stream(spark, tables.FEED_BATCHES_SCHEMA, folder, pattern, files_per_trigger)
 
 
+def _no_observations(spark: SparkSession) -> DataFrame:
+    """An empty table, for the columns of results that have no rows yet."""
+    return spark.createDataFrame([], tables.OBSERVATIONS_SCHEMA)
+
+
 # Trigger interval of a stream left running.
 INTERVAL = "1 minute"
 
@@ -103,7 +109,8 @@ def start_late_rows(
 
 def current_late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """The late rows committed so far (the file sink's log lists committed files only)."""
-    return spark.read.parquet(f"{out_dir}/late_rows")
+    schema, path = late_rows(_no_observations(spark)).schema, f"{out_dir}/late_rows"
+    return spark.read.schema(schema).parquet(path) if storage.exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def run_late_rows(
@@ -164,8 +171,9 @@ def start_arrival_counts(
     )
 
 
-def current_arrival_counts(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    return BatchLog(spark, f"{out_dir}/arrival_counts").read_latest(("day", "source"))
+def current_arrival_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    schema = arrival_counts(_no_observations(spark)).schema
+    return BatchLog(spark, f"{out_dir}/arrival_counts").read_latest(("day", "source"), schema)
 
 
 def run_arrival_counts(spark: SparkSession, source: DataFrame, out_dir: str) -> DataFrame:
@@ -200,8 +208,9 @@ def start_monthly_last(
     )
 
 
-def current_monthly_last(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    return BatchLog(spark, f"{out_dir}/monthly_last").read_latest(MONTHLY_KEYS)
+def current_monthly_last(spark: SparkSession, out_dir: str) -> DataFrame:
+    schema = calendar.monthly_last(_no_observations(spark)).schema
+    return BatchLog(spark, f"{out_dir}/monthly_last").read_latest(MONTHLY_KEYS, schema)
 
 
 def run_monthly_last(
@@ -252,11 +261,11 @@ def start_kpi_snapshot(
     )
 
 
-def current_kpis(spark: SparkSession, out_dir: str) -> DataFrame | None:
+def current_kpis(spark: SparkSession, out_dir: str) -> DataFrame:
     """The kpis committed so far (tombstoned panels left out)."""
-    current = BatchLog(spark, f"{out_dir}/kpis").read_latest(("entity",))
-    if current is None:
-        return None
+    none = reports.kpi_snapshot(metrics_from_monthly(calendar.monthly_last(_no_observations(spark))))
+    schema = none.withColumn("present", F.lit(True)).schema
+    current = BatchLog(spark, f"{out_dir}/kpis").read_latest(("entity",), schema)
     return current.where(F.col("present")).drop("present")
 
 
@@ -265,11 +274,7 @@ def run_kpi_snapshot(
 ) -> DataFrame:
     """Consume the input available now, then read the kpis back."""
     start_kpi_snapshot(spark, source, catalog, out_dir, available_now=True).awaitTermination()
-    current = current_kpis(spark, out_dir)
-    if current is None:
-        monthly = BatchLog(spark, f"{out_dir}/monthly_last").read_latest(MONTHLY_KEYS)
-        return reports.kpi_snapshot(metrics_from_monthly(monthly))
-    return current
+    return current_kpis(spark, out_dir)
 
 
 # --- feed ingest ----------------------------------------------------------------------
@@ -294,8 +299,9 @@ def start_feed_ingest(
 
 def current_feed_outputs(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """(valid rows, rejects) committed so far."""
-    valid = BatchLog(spark, f"{out_dir}/feed_rows").read_all()
-    rejects = BatchLog(spark, f"{out_dir}/feed_quarantine").read_all()
+    none = feeds.judge_feed(spark.createDataFrame([], tables.FEED_BATCHES_SCHEMA))
+    valid = BatchLog(spark, f"{out_dir}/feed_rows").read_all(feeds.valid_rows(none).schema)
+    rejects = BatchLog(spark, f"{out_dir}/feed_quarantine").read_all(feeds.rejected_rows(none).schema)
     return valid.drop("_batch"), rejects.drop("_batch")
 
 

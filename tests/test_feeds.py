@@ -185,13 +185,28 @@ def test_published_feed_outputs_read_back(spark, sf001):
 
 def test_text_after_the_array_and_repeated_keys(spark):
     """Made-up payloads: only one whole JSON array counts; a repeated key keeps its last value."""
-    from ratelens.sources.feeds import parsed_payload
+    from ratelens.sources.feeds import with_json_array
 
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    setting = spark.conf.get("spark.sql.variant.allowDuplicateKeys")
     cases = {
         '[{"value": 1}]': True, ' [1, 2] ': True, "[]": True, '[{"value": 1, "value": 2}]': True,
         "[1] text": False, "[1][2]": False, "[1]]": False, "[1],[2]": False, "": False, "1": False, "[1": False,
+        '[{"a": 1}],"x"] junk': False, '[1],"end"]': False,
     }
     rows = spark.createDataFrame([(k,) for k in cases], "payload string")
-    found = {r.payload: r.ok for r in rows.select("payload", parsed_payload(rows.payload).isNotNull().alias("ok")).collect()}
+    parsed = with_json_array(rows, "payload", "items").selectExpr("payload", "items is not null as ok", "to_json(items) as items")
+    found = {r.payload: r.ok for r in parsed.collect()}
     assert found == cases
+    assert parsed.where("items like '%2}%'").first().items == '[{"value":2}]'
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == setting
+
+
+def test_typed_rows_take_whole_arrays_only(spark):
+    """Made-up rows: text after the array spoils a row, a repeated key in an ignored position does not."""
+    from pyspark.sql.types import StructType
+
+    from ratelens.sources.positional import typed_rows
+
+    cases = {'[1,"a"]': (1, "a"), '[1,"a"] junk': (None, None), '[1,"a"][2]': (None, None), '[2,"b",{"k":1,"k":2}]': (2, "b"), '["1",3]': (None, None)}
+    rows = spark.createDataFrame([(k,) for k in cases], "row string")
+    assert [tuple(r) for r in typed_rows(rows, StructType.fromDDL("n long, t string")).collect()] == list(cases.values())
