@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -77,8 +77,8 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
 def repeated_seeds(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All seeds, and (key, flags) of documents with one that occurs more than once; a flag per anchor.
 
-    Seeds of a group of documents go to the shard that counts them; one bit for
-    each comes back.
+    The distinct seeds of a group of documents go to the shards that count them; one
+    bit for each comes back. So a seed that fills whole documents is sent once.
     """
     kind = documents.schema["key"].dataType.simpleString()
 
@@ -96,47 +96,71 @@ def repeated_seeds(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     parts = staged(documents.mapInArrow(collect, f"part long, keys array<{kind}>, sizes array<int>, seeds binary"), "seeds")
     total = parts.agg(F.sum(F.length("seeds") / 8)).first()[0] or 0
     bits = int(total // SHARD_SEEDS).bit_length()
-    # Seeds are the least hashes around, so their own high bits are mostly zero; mixed ones are even.
-    shard_of = lambda seeds: (seeds * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64)
+    send, places = distinct_seeds(bits)
+    counted = parts.select("part", "seeds").mapInArrow(send, "shard long, part long, seeds binary, twice binary").groupBy("shard")
+    answers = counted.applyInPandas(count_seeds, "part long, shard long, size long, flags binary")
+
+    def join(own: pa.Table, answer: pa.Table) -> pa.Table:
+        answer = answer.sort_by("shard")
+        packed = zip(answer.column("flags").to_pylist(), answer.column("size").to_pylist(), strict=True)
+        flags = [np.unpackbits(np.frombuffer(f, np.uint8), count=n) for f, n in packed]
+        flags = np.concatenate([np.empty(0, np.uint8), *flags])[from_planes(own.column("places")[0].as_py(), np.uint32)].astype(bool)
+        each = np.split(flags, np.cumsum(own.column("sizes")[0].as_py())[:-1])
+        some = [i for i, f in enumerate(each) if f.any()]
+        keys = own.column("keys").combine_chunks().flatten().take(pa.array(some, pa.int64()))
+        return pa.table([keys, pa.array([np.packbits(each[i]).tobytes() for i in some], pa.binary())], names=["key", "flags"])
+
+    own = parts.mapInArrow(places, f"part long, keys array<{kind}>, sizes array<int>, places binary")
+    return parts, own.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(join, f"key {kind}, flags binary")
+
+
+def to_planes(numbers: np.ndarray) -> bytes:
+    """Numbers with their bytes of equal weight side by side: sorted or small ones then compress well."""
+    return numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+
+
+def from_planes(packed: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(size, len(packed) // size).T).view(kind)[:, 0]
+
+
+def distinct_seeds(bits: int) -> tuple[Callable, Callable]:
+    """Two functions over the parts: their distinct seeds by shard, and the place of every seed among these.
+
+    Seeds are the least hashes around, so their own high bits are mostly zero. They
+    are mixed by a multiplication that can be undone; the high ``bits`` of the
+    product name the shard, so seeds in order are in order of their shards.
+    """
+    mixed = lambda packed: np.frombuffer(packed, np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                seeds = np.frombuffer(packed, np.uint64)
-                shards = shard_of(seeds)
-                own = [seeds[shards == k].tobytes() for k in range(1 << bits)]
+                seeds, counts = np.unique(mixed(packed), return_counts=True)
+                shards = (seeds >> np.uint64(1) >> np.uint64(63 - bits)).astype(np.int64)
+                starts = np.flatnonzero(np.diff(shards, prepend=-1))
+                ends = np.append(starts[1:], len(seeds))[: len(starts)]
+                own = [(to_planes(seeds[a:b]), np.packbits(counts[a:b] > 1).tobytes()) for a, b in zip(starts, ends, strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(1 << bits), pa.int32()), pa.array([part] * len(own), pa.int64()), pa.array(own, pa.binary())],
-                    names=["shard", "part", "seeds"],
+                    [pa.array(shards[starts]), pa.array([part] * len(own), pa.int64()), *(pa.array([x[i] for x in own], pa.binary()) for i in (0, 1))],
+                    names=["shard", "part", "seeds", "twice"],
                 )
 
-    def count(shard: pd.DataFrame) -> pd.DataFrame:
-        seeds = np.frombuffer(b"".join(shard["seeds"]), np.uint64)
-        _, places, counts = np.unique(seeds, return_inverse=True, return_counts=True)
-        answers = np.split(counts[places] > 1, np.cumsum([len(s) // 8 for s in shard["seeds"]])[:-1])
-        return shard[["part", "shard"]].assign(flags=[np.packbits(a).tobytes() for a in answers])
-
-    counted = parts.select("part", "seeds").mapInArrow(send, "shard int, part long, seeds binary").groupBy("shard")
-    answers = counted.applyInPandas(count, "part long, shard int, flags binary")
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [to_planes(np.unique(mixed(s), return_inverse=True)[1].astype(np.uint32)) for s in batch.column(3).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found, pa.binary())], names=["part", "keys", "sizes", "places"])
 
-    def join(own: pa.Table, answer: pa.Table) -> pa.Table:
-        shards = np.frombuffer(own.column("shards")[0].as_py(), np.uint16)
-        flags = np.zeros(len(shards), bool)
-        for shard, packed in zip(answer.column("shard").to_pylist(), answer.column("flags").to_pylist(), strict=True):
-            at = np.flatnonzero(shards == shard)
-            flags[at] = np.unpackbits(np.frombuffer(packed, np.uint8), count=len(at)).astype(bool)
-        each = np.split(flags, np.cumsum(own.column("sizes")[0].as_py())[:-1])
-        some = [i for i, f in enumerate(each) if f.any()]
-        keys = own.column("keys").combine_chunks().flatten().take(pa.array(some, pa.int64()))
-        return pa.table([keys, pa.array([np.packbits(each[i]).tobytes() for i in some], pa.binary())], names=["key", "flags"])
+    return send, places
 
-    def shards_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            packed = [shard_of(np.frombuffer(s, np.uint64)).astype(np.uint16).tobytes() for s in batch.column(3).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(packed, pa.binary())], names=["part", "keys", "sizes", "shards"])
 
-    own = parts.mapInArrow(shards_only, f"part long, keys array<{kind}>, sizes array<int>, shards binary")
-    return parts, own.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(join, f"key {kind}, flags binary")
+def count_seeds(shard: pd.DataFrame) -> pd.DataFrame:
+    """For each part's seeds of a shard: whether they occur more than once, there or in several parts."""
+    _, places, counts = np.unique(np.concatenate([from_planes(s, np.uint64) for s in shard["seeds"]]), return_inverse=True, return_counts=True)
+    sizes = np.array([len(s) // 8 for s in shard["seeds"]])
+    answers = np.split(counts[places] > 1, np.cumsum(sizes)[:-1])
+    twice = [np.unpackbits(np.frombuffer(t, np.uint8), count=n).astype(bool) for t, n in zip(shard["twice"], sizes, strict=True)]
+    return shard[["part", "shard"]].assign(size=sizes, flags=[np.packbits(a | t).tobytes() for a, t in zip(answers, twice, strict=True)])
 
 
 def string_classes(spans: list[bytes], seeds: np.ndarray, rows: np.ndarray, inside: np.ndarray) -> np.ndarray:
