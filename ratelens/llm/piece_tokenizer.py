@@ -5,14 +5,21 @@ reports every piece that ends there (following the output links from the
 longest), and each report relaxes the best score of that position: a Viterbi
 search in the same single pass. Characters that no piece covers are written as
 byte pieces, so decoding gives back the exact text.
+
+Where the scores of a vocabulary are ranks of merges (byte-pair encoding), adding
+them up means nothing. There a piece may follow another only if merging their
+joined text gives just these two, which leaves one way to reach each position:
+the one that merging the whole text would find.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import cached_property
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -22,10 +29,13 @@ from pyspark.sql import DataFrame
 from ratelens.llm.texts import map_texts
 
 SPACE = "▁"
-#: Words whose pieces a worker remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 500_000
+#: Words whose pieces a worker remembers, and pairs of pieces; a memory is emptied when it is full.
+REMEMBERED_WORDS = 200_000
+REMEMBERED_PAIRS = 200_000
 #: What a character without a piece costs below the lowest piece score.
 UNKNOWN_PENALTY = 10.0
+#: Score of a position that no piece reaches.
+NEVER = -math.inf
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 
 
@@ -65,6 +75,37 @@ class PieceVocabulary:
         automaton.make_automaton()
         return automaton
 
+    @cached_property
+    def merges(self) -> dict[str, float] | None:
+        """Scores by piece if they are ranks of merges, which are whole numbers; log probabilities are not."""
+        own = {p: s for p, s, ok in zip(self.pieces, self.scores, self.usable, strict=True) if ok}
+        return own if all(float(score).is_integer() for score in own.values()) else None
+
+    @cached_property
+    def followers(self) -> dict[int, bool]:
+        """Which pieces may follow which; a pair is one number."""
+        return {}
+
+    def merged(self, text: str) -> list[str]:
+        """Join neighbours, the best-ranked pair first, until no two make a piece."""
+        parts = list(text)
+        while len(parts) > 1:
+            ranks = [self.merges.get(a + b, NEVER) for a, b in pairwise(parts)]
+            best = max(ranks)
+            if best == NEVER:
+                break
+            at = ranks.index(best)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return parts
+
+    def may_follow(self, piece: int, before: int) -> bool:
+        """Whether merging leaves a piece as it is behind another one (-1: behind none)."""
+        if len(self.followers) >= REMEMBERED_PAIRS:
+            self.followers.clear()
+        pair = [self.pieces[i] for i in (before, piece) if i >= 0]
+        fits = self.followers[before * len(self.pieces) + piece] = self.merged("".join(pair)) == pair
+        return fits
+
     @cached_property
     def single(self) -> frozenset[str]:
         return frozenset(p for p, ok in zip(self.pieces, self.usable, strict=True) if ok and len(p) == 1)
@@ -86,7 +127,8 @@ class PieceVocabulary:
     def encode_segment(self, segment: str) -> list[int]:
         """The best-scoring pieces of a text whose spaces are already marked."""
         n = len(segment)
-        best, back = [0.0] + [-np.inf] * n, [(1, 0.0, -1)] * (n + 1)
+        best, back = [0.0] + [NEVER] * n, [(1, 0.0, -1)] * (n + 1)
+        merges, followers, size = self.merges is not None, self.followers, len(self.pieces)
         # Where each character is a piece, every position is reached by pieces alone.
         done = n if self.single.issuperset(segment) else 0
         for last, match in self.automaton.iter(segment):
@@ -94,7 +136,15 @@ class PieceVocabulary:
             while done < end:
                 self.relax_unknown(segment, done, best, back)
                 done += 1
-            total = best[end - match[0]] + match[1]
+            start = end - match[0]
+            if merges:  # only one piece can end here
+                if best[end] > NEVER or best[start] == NEVER:
+                    continue
+                before = back[start][2]
+                fits = followers.get(before * size + match[2])
+                if not (self.may_follow(match[2], before) if fits is None else fits):
+                    continue
+            total = best[start] + match[1]
             if total > best[end]:
                 best[end], back[end] = total, match
         for position in range(done, n):
