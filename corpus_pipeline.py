@@ -18,32 +18,40 @@ from ratelens.llm import (
     queries,
     secret_tagger,
 )
-from ratelens.llm.texts import staged
+from ratelens.llm.texts import staged, temporary_tables
+from ratelens.session import run_folder
 
 #: A document goes if no language is at least this likely.
 LEAST_LANGUAGE_SCORE = 0.5
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a letter or without a likely language."""
-    predicted = staged(language_ppm.predict(docs, language_ppm.fit(docs)), "languages")
-    rejected = predicted.where((F.col("lang_pred") == language_ppm.UNDETERMINED) | (F.col("score") < LEAST_LANGUAGE_SCORE))
-    return docs.join(rejected, "doc_id", "left_anti")
+    """Drop documents without a letter (null texts included) or without a likely language.
+
+    Each row is judged by itself, whatever its id.
+    """
+    return language_ppm.with_likely_language(docs, language_ppm.fit(docs), LEAST_LANGUAGE_SCORE)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, and one of repeated rows."""
-    groups = staged(near_duplicates.near_duplicate_groups(docs), "near_duplicates")
-    kept = docs.join(groups.where("not kept"), "doc_id", "left_anti")
-    digest = kept.withColumn("text_digest", F.xxhash64("text"))
-    repeated = digest.groupBy("doc_id", "text_digest").count().where("count > 1").limit(1).count()
-    return digest.dropDuplicates(["doc_id", "text_digest"]).drop("text_digest") if repeated else kept
+    """Keep one document of each group of near copies, and one of repeated rows.
+
+    Documents without words are no copies. Several texts with one id stay together:
+    they go only if each of them is a copy of a document that stays. Rows without an
+    id all stay.
+    """
+    groups = near_duplicates.near_duplicate_groups(docs)
+    ids = groups.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    # Only ids that need attention are joined, so the texts are shuffled once at most.
+    special = staged(ids.where("doc_id is not null and (not kept or rows > 1)"), "copies")
+    ordinary = docs.join(special, "doc_id", "left_anti")
+    repeated = docs.join(special.where("kept"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return ordinary.unionByName(repeated)
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    leaks = latent_decontamination.find_leaks(docs, queries.read(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    """Drop documents that hold a benchmark item, each row judged by itself."""
+    return latent_decontamination.without_leaks(docs, queries.read(spark, tables_dir, "benchmark"))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -67,8 +75,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the documents table."""
+    """All stages over the documents table; what a stage wrote for its own use is deleted when it is done."""
     docs = queries.read(spark, tables_dir, "documents")
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, tables_dir), name.replace(" ", "_"))
+        path = f"{run_folder(spark, 'corpus')}/{name.replace(' ', '_')}.parquet"
+        with temporary_tables():
+            result = stage(spark, docs, tables_dir)
+            result.write.option("compression", "zstd").parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratelens.llm.texts import map_texts
+from ratelens.llm.texts import map_texts, slices
 
 #: Documents per language that a model is counted on, in expectation.
 SAMPLE_PER_LANGUAGE = 2000
@@ -232,13 +232,37 @@ def predict(
     def run(chunks: Iterator[list[str | None]]) -> Iterable[dict[str, object]]:
         children = tree.children()
         for texts in chunks:
-            names, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
-            rows = [i for i, text in enumerate(texts) if tree.languages and has_letter(text)]
-            bits = code_lengths(tree, children, [texts[i].encode() for i in rows])
-            for i, row in zip(rows, bits, strict=True):
-                best = int(row.argmin())
-                names[i] = tree.languages[best]
-                scores[i] = float(1.0 / np.exp2(np.maximum(row.min() - row, -1000.0)).sum())
+            names, scores = languages_of(tree, children, texts)
             yield {"lang_pred": names, "score": scores}
 
     return map_texts(documents, text_column, "lang_pred string, score double", run, key_column)
+
+
+def languages_of(tree: ContextTrees, children: list[np.ndarray], texts: list[str | None]) -> tuple[list[str], list[float]]:
+    """The likeliest language of each text and its probability."""
+    names, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
+    rows = [i for i, text in enumerate(texts) if tree.languages and has_letter(text)]
+    bits = code_lengths(tree, children, [texts[i].encode() for i in rows])
+    for i, row in zip(rows, bits, strict=True):
+        best = int(row.argmin())
+        names[i] = tree.languages[best]
+        scores[i] = float(1.0 / np.exp2(np.maximum(row.min() - row, -1000.0)).sum())
+    return names, scores
+
+
+def with_likely_language(documents: DataFrame, tree: ContextTrees, least_score: float, text_column: str = "text") -> DataFrame:
+    """The documents, with all their columns, for which some language is at least so likely.
+
+    Each row is judged by its own text in the pass that reads it, so nothing is shuffled.
+    """
+    at = documents.columns.index(text_column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        children = tree.children()
+        for batch in batches:
+            for part in slices(batch):
+                names, scores = languages_of(tree, children, part.column(at).to_pylist())
+                likely = [n != UNDETERMINED and s >= least_score for n, s in zip(names, scores, strict=True)]
+                yield part.filter(pa.array(likely, pa.bool_()))
+
+    return documents.mapInArrow(run, documents.schema)

@@ -12,7 +12,7 @@ paraphrases, if the words of the item's answer do too.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
 from itertools import repeat
@@ -281,6 +281,21 @@ def leaks(index: Index, text: str | None) -> dict[int, tuple[float, int]]:
     return found
 
 
+def indexes(documents: DataFrame, benchmark: DataFrame, text_column: str, item_text_column: str, item_key_column: str) -> Iterator[Index]:
+    """What to search for, in blocks of about BLOCK_WORDS benchmark words."""
+    texts = benchmark.select(F.col(item_key_column).cast("long").alias("key"), F.col(item_text_column).alias("text")).dropna().distinct()
+    items = staged(texts.select(F.monotonically_increasing_id().alias("item"), "*", F.size(F.split("text", r"\s+")).alias("size")), "items")
+    volume = items.agg(F.sum("size")).first()[0] or 0
+    # The texts of a key are searched for together, as far as they fit.
+    part = F.floor(F.sum("size").over(Window.partitionBy("key").orderBy("item")) / BLOCK_WORDS)
+    items = items.withColumn("part", part)
+    blocks = -(-volume // BLOCK_WORDS)
+    for block in range(blocks):
+        index = build_index(items.where(F.pmod(F.xxhash64("key", "part"), F.lit(blocks)) == block), documents, text_column)
+        if index is not None:
+            yield index
+
+
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, text_column: str = "text", key_column: str = "doc_id",
     item_text_column: str = "text", item_key_column: str = "item_id",
@@ -292,24 +307,38 @@ def find_leaks(
     If a key has several texts, the row is that of the text found best; only a key
     with more than BLOCK_WORDS words can have several rows for a document.
     """
-    texts = benchmark.select(F.col(item_key_column).cast("long").alias("key"), F.col(item_text_column).alias("text")).dropna().distinct()
-    items = staged(texts.select(F.monotonically_increasing_id().alias("item"), "*", F.size(F.split("text", r"\s+")).alias("size")), "items")
-    volume = items.agg(F.sum("size")).first()[0] or 0
-    # The texts of a key are searched for together, as far as they fit.
-    part = F.floor(F.sum("size").over(Window.partitionBy("key").orderBy("item")) / BLOCK_WORDS)
-    items = items.withColumn("part", part)
-    blocks = -(-volume // BLOCK_WORDS)
     source = documents.select(F.col(key_column).alias("key"), F.col(text_column).cast("string").alias("text"))
     kind = source.schema["key"].dataType.simpleString()
     schema = f"`{key_column}` {kind}, item long, share double, word long"
     found = documents.sparkSession.createDataFrame([], schema)
-    for block in range(blocks):
-        index = build_index(items.where(F.pmod(F.xxhash64("key", "part"), F.lit(blocks)) == block), documents, text_column)
-        if index is not None:
-            found = found.unionByName(source.mapInArrow(search(index, key_column), schema))
+    for index in indexes(documents, benchmark, text_column, item_text_column, item_key_column):
+        found = found.unionByName(source.mapInArrow(search(index, key_column), schema))
     return found
 
 
+def without_leaks(
+    documents: DataFrame, benchmark: DataFrame, text_column: str = "text",
+    item_text_column: str = "text", item_key_column: str = "item_id",
+) -> DataFrame:
+    """The documents, with all their columns, in which ``find_leaks`` finds nothing.
+
+    Each row is judged by its own text in the pass that reads it, so nothing is shuffled.
+    """
+    at, kept = documents.columns.index(text_column), documents
+
+    def clean(index: Index) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in slices(batch):
+                    yield part.filter(pa.array([not leaks(index, text) for text in part.column(at).to_pylist()], pa.bool_()))
+
+        return run
+
+    for index in indexes(documents, benchmark, text_column, item_text_column, item_key_column):
+        kept = kept.mapInArrow(clean(index), documents.schema)
+    return kept
+
+
 def search(index: Index, key_column: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -8,6 +8,7 @@ whatever their names, never clash with the result.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -71,6 +72,10 @@ def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, step)
 
 
+#: Tables written since ``temporary_tables`` was entered, innermost call last.
+_written: list[list[DataFrame]] = []
+
+
 def staged(frame: DataFrame, label: str) -> DataFrame:
     """Write an intermediate table to the shared folder and read it back.
 
@@ -82,6 +87,8 @@ def staged(frame: DataFrame, label: str) -> DataFrame:
     frame.write.option("compression", "zstd").parquet(path)
     result = spark.read.schema(frame.schema).parquet(path)
     result.staged_path = path
+    if _written:
+        _written[-1].append(result)
     return result
 
 
@@ -89,3 +96,14 @@ def discard(frame: DataFrame) -> None:
     """Delete the files of a table that ``staged`` wrote, once nothing reads it any more."""
     path = frame.sparkSession._jvm.org.apache.hadoop.fs.Path(frame.staged_path)
     path.getFileSystem(frame.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Delete the tables staged inside the block when it ends; what was made of them must be written by then."""
+    _written.append([])
+    try:
+        yield
+    finally:
+        for frame in _written.pop():
+            discard(frame)
