@@ -65,7 +65,11 @@ def as_array(values) -> pa.Array:
 
 
 def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows of about CHUNK_BYTES each, one row at least."""
+    """Cut a batch into runs of rows of about CHUNK_BYTES each, one row at least.
+
+    Memory of earlier batches goes back to the system, as workers live on after their task.
+    """
+    pa.default_memory_pool().release_unused()
     rows = batch.num_rows
     step = max(1, int(rows * CHUNK_BYTES / max(CHUNK_BYTES, batch.nbytes)))
     for start in range(0, rows, step):
