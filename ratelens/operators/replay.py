@@ -13,17 +13,22 @@ number of revisions, not by how often rows were delivered.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratelens.operators.rates import DEFAULT_LAG
 from ratelens.operators.views import MONITOR_SERIES, pick_order
 
+# Tasks carry this module's code with them, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 #: Months are counted from January of year 0, days from 1970-01-01.
 YIELD, INDEX, MORTGAGE, DEPOSIT = (MONITOR_SERIES.index(s) for s in ("DGS10", "CPIAUCSL", "MORTGAGE30US", "MMNRNJ"))
 #: A forecast needs so many pairs of successive months.
