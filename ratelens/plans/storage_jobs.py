@@ -217,9 +217,9 @@ def table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_current_table(spark, current, feed_rows, name, location)
 
 
-def upsert_candidates(current: DataFrame, feed_rows: DataFrame) -> DataFrame:
+def upsert_candidates(observations: DataFrame, feed_rows: DataFrame) -> DataFrame:
     """Both inputs as merge candidates with their publication and load times."""
-    from_view = current.select(
+    observed = observations.select(
         "entity",
         "series_id",
         "date",
@@ -241,7 +241,7 @@ def upsert_candidates(current: DataFrame, feed_rows: DataFrame) -> DataFrame:
         "batch_id",
         "position",
     )
-    return from_view.unionByName(from_feed)
+    return observed.unionByName(from_feed)
 
 
 def merge_newest(candidates: DataFrame) -> DataFrame:
@@ -261,6 +261,16 @@ def merge_newest(candidates: DataFrame) -> DataFrame:
     )
 
 
+def merge_deliveries(observations: DataFrame, catalog: DataFrame, valid_rows: DataFrame) -> DataFrame:
+    """The current view of the observations with valid feed rows merged in.
+
+    Raw rows compete directly: among them the merge order is that of the current
+    view, so one aggregation picks the view's row and merges it.
+    """
+    known = valid_rows.join(views.catalog_codes(catalog), "series_id", "left_semi")
+    return merge_newest(upsert_candidates(views.catalog_rows(observations, catalog), known))
+
+
 def upsert_observations(curated: DataFrame, feed_rows: DataFrame) -> DataFrame:
     """Merge feed rows into a curated table that keeps its merge-order columns.
 
@@ -288,9 +298,7 @@ def upsert_observations(curated: DataFrame, feed_rows: DataFrame) -> DataFrame:
 def observations_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None):
     """Merge valid feed rows into the current view and publish the curated table."""
     obs, catalog = tables.observations(spark, tables_dir), tables.series_catalog(spark, tables_dir)
-    feed_rows = feed_rows_for_catalog(tables.feed_batches(spark, tables_dir), catalog)
-    current = views.current_view(obs, catalog, vintages=False)
-    merged = merge_newest(upsert_candidates(current, feed_rows))
+    merged = merge_deliveries(obs, catalog, feeds.feed_ingest(tables.feed_batches(spark, tables_dir)))
     out_dir = out_dir or run_folder(spark, "curated")
     datasets.publish(merged, out_dir, "curated_observations")
     curated = datasets.read(spark, out_dir, "curated_observations")

@@ -18,6 +18,8 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -27,6 +29,7 @@ from pyspark.sql import types as T
 from ratelens.sinks import storage
 
 POINTERS = "_published"
+RUNS = "_runs"
 
 
 @dataclass(frozen=True)
@@ -97,6 +100,25 @@ def read(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).option("basePath", info["path"]).parquet(info["path"])
 
 
+@contextmanager
+def one_run(spark: SparkSession, out_dir: str) -> Iterator[str]:
+    """A new folder for datasets that belong together.
+
+    It becomes the current one when the block ends without an error, so readers
+    who ask :func:`current_run` first see either all old or all new datasets.
+    """
+    stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+    folder = _join(out_dir, f"run-{stamp}")
+    yield folder
+    storage.write_text_atomically(spark, _join(out_dir, RUNS, f"{stamp}.json"), json.dumps({"folder": folder}))
+
+
+def current_run(spark: SparkSession, out_dir: str) -> str | None:
+    """The folder with the datasets of the newest complete run, or None."""
+    names = [n for n in storage.list_names(spark, _join(out_dir, RUNS)) if n.endswith(".json")]
+    return json.loads(storage.read_text(spark, _join(out_dir, RUNS, names[-1])))["folder"] if names else None
+
+
 def counts_frame(spark: SparkSession, published: list[Published]) -> DataFrame:
     """(dataset, rows) for a list of publications, in the given order."""
     return spark.createDataFrame(
