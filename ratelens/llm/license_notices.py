@@ -3,12 +3,15 @@
 A notice of length n may differ from its wording by k edits. Cut into k + 1
 parts, at least one part must then appear unchanged (the pigeonhole rule), so a
 plain search for the parts finds every place worth a look. There the ``regex``
-library's bounded-error matching verifies the notice and gives its span.
+library's bounded-error matching verifies the notice and gives its span. The
+licence's own name must be right, as another name is another licence. Notices
+often stand in comments, so line breaks and comment marks count as one space.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -23,20 +26,23 @@ UPPER_TO_LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 #: Phrases whose words must stand next to each other, exactly.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Short notices searched with errors, in lower case, with their labels.
+#: Short notices searched with errors, in lower case: label, and the name that must stand there exactly.
 NOTICES = {
-    "licensed under the apache license": "apache",
-    "released under the mit license": "mit",
-    "permission is hereby granted, free of charge": "mit",
-    "redistribution and use in source and binary forms": "bsd",
-    "subject to the terms of the mozilla public license": "mpl",
-    "licensed under the gnu general public license": "gpl",
-    "gnu lesser general public license": "lgpl",
-    "licensed under a creative commons attribution": "cc-by",
-    "licensed under cc by-nc": "cc-by-nc",
-    "released into the public domain": "public-domain",
-    "all rights reserved": "reserved",
+    "licensed under the apache license": ("apache", "apache"),
+    "released under the mit license": ("mit", "mit"),
+    "released under the bsd license": ("bsd", "bsd"),
+    "permission is hereby granted, free of charge": ("mit", ""),
+    "redistribution and use in source and binary forms": ("bsd", ""),
+    "subject to the terms of the mozilla public license": ("mpl", "mozilla"),
+    "licensed under the gnu general public license": ("gpl", "general"),
+    "gnu lesser general public license": ("lgpl", "lesser"),
+    "licensed under a creative commons attribution": ("cc-by", "attribution"),
+    "licensed under cc by-nc": ("cc-by-nc", "by-nc"),
+    "released into the public domain": ("public-domain", "public domain"),
+    "all rights reserved": ("reserved", ""),
 }
+#: White space other than one plain space, with the comment marks that stand alone in it.
+GAP = re.compile(r"(?:\s\s++|[^\S ]| (?=[#*;%!>/-]++\s))(?:[#*;%!>/-]++\s++)*+")
 #: One edit is allowed for so many characters of a notice.
 CHARACTERS_PER_EDIT = 10
 
@@ -58,11 +64,24 @@ def phrase_pattern(phrase: str) -> re.Pattern:
 
 
 PHRASE_PATTERNS = {phrase: phrase_pattern(phrase) for phrase in PHRASES}
+NAME_PATTERNS = {name: re.compile(rf"(?<![a-z]){re.escape(name)}(?![a-z])" if name else "") for _, name in NOTICES.values()}
 NOTICE_PATTERNS = {
     notice: regex.compile(f"(?b)(?:{regex.escape(notice)}){{e<={edits_allowed(notice)}}}") for notice in NOTICES
 }
 
 
+def with_single_spaces(text: str) -> tuple[str, list[int], list[int]]:
+    """The text with every gap as one space; the places of these spaces, and what was cut up to each."""
+    parts, places, cut, at, gone = [], [], [], 0, 0
+    for gap in GAP.finditer(text):
+        parts.append(text[at : gap.start()])
+        at = gap.end()
+        places.append(gap.start() - gone)
+        gone += at - gap.start() - 1
+        cut.append(gone)
+    return " ".join([*parts, text[at:]]), places, cut
+
+
 def find_notices(text: str) -> list[tuple[int, int, str, float]]:
     """(start, end, label, similarity) of the notices in a lower-case text, in order.
 
@@ -70,7 +89,13 @@ def find_notices(text: str) -> list[tuple[int, int, str, float]]:
     per character of the notice.
     """
     found = []
-    for notice, label in NOTICES.items():
+    text, places_cut, cut = with_single_spaces(text)
+
+    def original(at: int) -> int:
+        gap = bisect_left(places_cut, at)
+        return at + (cut[gap - 1] if gap else 0)
+
+    for notice, (label, name) in NOTICES.items():
         spare = edits_allowed(notice)
         places = set()
         for offset, part in seeds(notice):
@@ -84,9 +109,10 @@ def find_notices(text: str) -> list[tuple[int, int, str, float]]:
             if place + len(notice) <= end:
                 continue
             match = NOTICE_PATTERNS[notice].search(text, start, place + len(notice) + spare)
-            if match:
+            if match and NAME_PATTERNS[name].search(match[0]):
                 end = match.end()
-                found.append((match.start(), end, label, 1 - sum(match.fuzzy_counts) / len(notice)))
+                similarity = 1 - sum(match.fuzzy_counts) / len(notice)
+                found.append((original(match.start()), original(end - 1) + 1, label, similarity))
     return sorted(found)
 
 

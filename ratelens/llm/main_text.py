@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ratelens.llm.texts import map_texts
 
 MARKUP = re.compile(
-    r"""<!--(?:.*?-->|.*)|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*>""", re.S
+    r"""<!--(?:.*?-->|.*)|<(/?)([A-Za-z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+)>|<[!?/][^>]*>""", re.S
 )
 NAMES = re.compile(r"""(?:\s|^)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 HIDDEN = re.compile(r"""\shidden(?:[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
@@ -33,13 +33,20 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 RAW = frozenset("script style textarea title noscript template iframe xmp".split())
 #: Elements that are never part of an article's text.
 LEFT_OUT = frozenset("head nav header footer aside form button select dialog menu svg object canvas audio video".split())
-#: Parts of class names, ids and roles that mark the same.
+#: Words of class names, ids and roles that mark the same.
 LEFT_OUT_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner menu nav navbar navigation "
     "breadcrumb breadcrumbs sidebar footer header masthead comment comments respond disqus notice notices cookie cookies "
     "consent gdpr newsletter subscribe subscription signup share sharing social related popup modal overlay widget "
     "complementary contentinfo search alert".split()
 )
+#: Words that may stand beside them in a name, as in "site-header" or "share-buttons". Any other
+#: word makes the name one of content or layout: "section-header", "search-results", "has-banner".
+BOX_NAMES = frozenset(
+    "site page global top bottom left right box block wrapper wrap container inner outer area bar slot unit panel group row "
+    "main primary secondary list item items link links button buttons icon icons form field input count widget module inline "
+    "post posts article articles story stories media network networks info text message sticky fixed".split()
+)
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html "
@@ -83,8 +90,13 @@ def marked_as_left_out(name: str, attributes: str) -> tuple[bool, bool]:
         return True, False
     if not attributes or name in ("html", "body", *ARTICLES):
         return False, False
-    parts = (part.lower() for names in NAMES.findall(attributes) for part in NAME_PART.findall(names))
-    return HIDDEN.search(attributes) is not None, any(part in LEFT_OUT_NAMES for part in parts)
+    names = (name for value in NAMES.findall(attributes) for name in value.split())
+    return HIDDEN.search(attributes) is not None, any(map(is_boilerplate_name, names))
+
+
+def is_boilerplate_name(name: str) -> bool:
+    words = {word.lower() for word in NAME_PART.findall(name)}
+    return not words.isdisjoint(LEFT_OUT_NAMES) and words <= LEFT_OUT_NAMES | BOX_NAMES
 
 
 def parse(page: str) -> Page:
