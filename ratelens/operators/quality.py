@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratelens.functions.columns import is_real, months_between_labels, strip_space
+from ratelens.functions.columns import is_real, month_start, months_between_labels, strip_space
 from ratelens.operators.views import KEYS, catalog_codes, catalog_rows, pick_order
 
 # Day-gap ranges that match each catalog frequency.
@@ -197,8 +197,16 @@ def most_revised_series(history: DataFrame, k: int = 10) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "series_id", "revisions")
 
 
+def month_ends(current: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Per panel, series and month: the last row of the current view, and the last value that is not NULL."""
+    known = F.when(F.col("value").isNotNull(), F.col("date"))
+    return current.groupBy(*keys, "series_id", month_start("date").alias("month")).agg(
+        F.max(F.struct("date", "value")).alias("last"), F.max_by("value", known).alias("last_known")
+    )
+
+
 def null_month_end_yields(
-    dgs10_rows: DataFrame,
+    ends: DataFrame,
     spine_end: DataFrame,
     panel: DataFrame,
     origin_col: Column,
@@ -206,16 +214,10 @@ def null_month_end_yields(
 ) -> DataFrame:
     """Spine months whose last 10-year yield is NULL although the month had values.
 
-    ``dgs10_rows`` are the selected current-view rows of the yield; ``spine_end``
-    holds each panel's last spine month; ``panel`` is the filled monthly panel.
+    ``ends`` are the series' :func:`month_ends`; ``spine_end`` holds each panel's
+    last spine month; ``panel`` is the filled monthly panel.
     """
-    month = F.trunc("date", "month").alias("month")
-    per_month = dgs10_rows.groupBy(*keys, month).agg(
-        F.max(F.struct("date", "value")).alias("last"),
-        F.max_by("value", F.when(F.col("value").isNotNull(), F.col("date"))).alias(
-            "dropped_value"
-        ),
-    )
+    per_month = ends.where(F.col("series_id") == "DGS10").withColumnRenamed("last_known", "dropped_value")
     empty_end = per_month.where(
         F.col("last.value").isNull()
         & F.col("dropped_value").isNotNull()

@@ -161,10 +161,12 @@ def null_month_end_yields(
     spark: SparkSession, tables_dir: str, params: MonitorParams = DEFAULTS
 ) -> DataFrame:
     obs, catalog = _obs_catalog(spark, tables_dir)
-    monthly = monitor.monthly_values(obs, catalog, params)
-    dgs10 = views.selected_rows(obs, catalog, ("DGS10",), params.start_date)
+    checkpoint_root(spark)
+    # The spine, the filled panel and the empty month-ends all come from one read of the raw rows.
+    ends = quality.month_ends(views.selected_rows(obs, catalog, params.series, params.start_date)).checkpoint()
+    monthly = ends.select("entity", "month", "series_id", F.col("last.value").alias("month_value"))
     return quality.null_month_end_yields(
-        dgs10,
+        ends,
         monitor.spine_end_of(monthly, params),
         monitor.monthly_panel(monthly, params),
         F.lit(params.origin).cast("date"),

@@ -14,9 +14,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratelens.functions.columns import month_start
 from ratelens.operators import calendar, rates, reports, views
 from ratelens.operators.calendar import DEFAULT_ORIGIN
 from ratelens.operators.views import DEFAULT_START, KEYS, MONITOR_SERIES
+from ratelens.session import checkpoint_root
 from ratelens.sources import tables
 
 
@@ -236,6 +238,13 @@ def revision_impact(first: DataFrame, latest: DataFrame, keys: Sequence[str] = K
 
 
 def revision_impact_on_inflation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    obs, catalog = _inputs(spark, tables_dir)
-    first = build_metrics(obs, catalog, first_vintage=True)
-    return revision_impact(first, build_metrics(obs, catalog))
+    """First-release against latest inflation per month; one pass over the raw rows finds both month-ends."""
+    checkpoint_root(spark)
+    picked = lambda first: F.max(F.struct("date", views.pick_order(first).alias("pick"), "value"))
+    months = views.selected_raw(*_inputs(spark, tables_dir)).groupBy("entity", "series_id", month_start("date").alias("month")).agg(
+        picked(True).alias("first"), picked(False).alias("latest")
+    ).checkpoint()
+    of = lambda release: metrics_from_monthly(
+        months.select("entity", "month", "series_id", F.col(f"{release}.value").alias("month_value"))
+    )
+    return revision_impact(of("first"), of("latest"))
