@@ -18,7 +18,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelens.llm.components import connected_components
@@ -31,6 +31,8 @@ SIMILARITY = 75
 DEPTH, TREES = 5, 40
 #: Documents in a block are 2**BLOCK_BITS at most; two blocks are compared at a time.
 BLOCK_BITS = 8
+#: Signatures are small, so 2**WIDE_BITS blocks of them are compared at a time.
+WIDE_BITS = 4
 #: Orders, besides the first, in which the neighbours of dense regions are compared.
 DENSE_ORDERS = 3
 #: Pairs whose signatures agree in fewer places than this share are not similar enough (5 standard errors).
@@ -115,10 +117,19 @@ def neighbours(documents: DataFrame) -> DataFrame:
 
 
 def in_blocks(rows: DataFrame, *order: str) -> DataFrame:
-    """The rows and the number of their block, which holds neighbours in the given order."""
+    """The rows and the number of their block, which holds neighbours in the given order.
+
+    Rows are counted across partitions, so blocks are full however many partitions there are.
+    """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    # The id counts rows from a multiple of 2**33 in each partition, so no block spans two of them.
-    return staged(ordered.withColumn("block", F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS)), "blocks")
+    # The id holds the partition's number above the row's number within it.
+    placed = staged(ordered.withColumn("place", F.monotonically_increasing_id()), "blocks")
+    placed = placed.withColumn("part", F.shiftright("place", 33))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy("part").agg(F.count("*").alias("rows"))  # one row per partition
+    parts = parts.select("part", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before"))
+    position = F.col("before") + F.col("place").bitwiseAND((1 << 33) - 1)
+    return placed.join(parts, "part").select(*rows.columns, F.shiftright(position, BLOCK_BITS).alias("block"))
 
 
 def likely_pairs(rows: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -132,13 +143,17 @@ def likely_pairs(rows: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarr
         yield i, others[near], agreement[near]
 
 
-def with_likely_partner(block_pair: pd.DataFrame) -> pd.DataFrame:
-    """The rows of two blocks that may have a link to another group."""
-    found = np.zeros(len(block_pair), bool)
-    for i, others, _ in likely_pairs(block_pair):
-        found[others] = True
-        found[i] |= len(others) > 0
-    return block_pair.loc[found, ["low", "high", "id", "label"]]
+def with_likely_partner(rows: pd.DataFrame) -> pd.DataFrame:
+    """The rows that may have a link to another group, once for each pair of blocks (low, high) that holds one."""
+    blocks = rows["block"].to_numpy()
+    found: dict[tuple[int, int], np.ndarray] = {}
+    for i, others, _ in likely_pairs(rows):
+        for block in np.unique(blocks[others]):
+            pair = min(blocks[i], block), max(blocks[i], block)
+            marked = found.setdefault(pair, np.zeros(len(rows), bool))
+            marked[others[blocks[others] == block]] = marked[i] = True
+    parts = [rows.loc[marked, ["id", "label"]].assign(low=low, high=high) for (low, high), marked in found.items()]
+    return pd.concat([pd.DataFrame({c: pd.Series(dtype=np.int64) for c in ("id", "label", "low", "high")}), *parts])
 
 
 def confirmed_links(rows: pd.DataFrame) -> pd.DataFrame:
@@ -183,11 +198,12 @@ def links_across_blocks(dense: DataFrame, sets: DataFrame) -> DataFrame:
     Sorted by label, a joined group fills whole blocks, and two blocks of one group are
     not compared. Signatures are compared first; only likely partners bring their sets.
     """
-    placed = in_blocks(dense, "component", "label", "id")
-    pairs = open_block_pairs(placed).withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
-    paired = placed.join(pairs, ["component", "block"]).select("low", "high", "id", "label", "marks")
-    likely = paired.groupBy("low", "high").applyInPandas(with_likely_partner, "low long, high long, id long, label long")
-    return likely.join(sets, "id").groupBy("low", "high").applyInPandas(confirmed_links, "a long, b long")
+    placed = in_blocks(dense, "component", "label", "id").withColumn("wide", F.shiftright("block", WIDE_BITS))
+    pairs = open_block_pairs(placed.select("component", "label", F.col("wide").alias("block")))
+    pairs = pairs.withColumn("wide", F.explode(F.array_distinct(F.array("low", "high"))))
+    paired = placed.join(pairs, ["component", "wide"]).select("component", "low", "high", "block", "id", "label", "marks")
+    likely = paired.groupBy("component", "low", "high").applyInPandas(with_likely_partner, "id long, label long, low long, high long")
+    return likely.distinct().join(sets, "id").groupBy("low", "high").applyInPandas(confirmed_links, "a long, b long")
 
 
 def full_sets(documents: DataFrame, text_column: str) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ratelens.llm import near_duplicates
 
@@ -66,3 +67,9 @@ def test_pairs_of_blocks_grow_in_line_with_a_joined_group(spark):
         placed = spark.createDataFrame(rows, "component long, block long, label long")
         pairs.append(near_duplicates.open_block_pairs(placed).count())
     assert pairs == [101, 201]
+
+
+def test_blocks_are_full_on_any_number_of_partitions(spark):
+    rows = spark.range(3000).select((F.col("id") * 7 % 3000).alias("key")).repartition(40)
+    blocks = near_duplicates.in_blocks(rows, "key").groupBy("block").agg(F.count("*").alias("rows"), F.min("key"), F.max("key"))
+    assert sorted(tuple(r) for r in blocks.collect()) == [(n, min(256, 3000 - 256 * n), 256 * n, min(256 * n + 255, 2999)) for n in range(12)]
